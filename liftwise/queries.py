@@ -405,3 +405,68 @@ def dataset_manifest(spark, data_dir, version: str = DEFAULT_VERSION):
 
 def parquet_table(spark, data_dir, name: str = "liftwise_readings"):
     return stage.parquet_table(_readings(spark, data_dir), name)
+
+
+# --- training ------------------------------------------------------------------------
+
+def union_machines(spark, data_dir):
+    from liftwise.learning import model
+    return model.union_machines(_samples(spark, data_dir)).select(
+        "source_file", "seq", "fffid", "height", "load", "on_duty", "ts_ms", "latitude", "longitude",
+        "speed", "carrying")
+
+
+def training_dataset(spark, data_dir, max_rows: int | None = None):
+    from liftwise.learning import model
+    return model.training_dataset(_samples(spark, data_dir), max_rows)
+
+
+def sample_rows(spark, data_dir, max_rows: int = 1000, seed: int = 42):
+    from liftwise.learning import model, sampling
+    return sampling.sample_rows(model.training_dataset(_samples(spark, data_dir)), max_rows,
+                                model.KEY, seed)
+
+
+def stratified_split(spark, data_dir):
+    from liftwise.learning import model, sampling
+    s = sampling.stratified_split(model.training_dataset(_samples(spark, data_dir)), model.KEY)
+    return s.select("source_file", "seq", "target", "split")
+
+
+def standardize_features(spark, data_dir):
+    from liftwise.learning import model
+    z = model.standardize_features(model.training_dataset(_samples(spark, data_dir)))
+    return z.select("source_file", "seq", *[f"z_{c}" for c in model.FEATURES], "target")
+
+
+def _fitted(spark, data_dir):
+    from liftwise.learning import model
+    train, test = model.split_training(model.training_dataset(_samples(spark, data_dir)))
+    return model.train_classifier(train), test
+
+
+def train_classifier(spark, data_dir):
+    from liftwise.learning import model
+    trained, _ = _fitted(spark, data_dir)
+    return model.coefficients(trained, spark)
+
+
+def evaluate_classifier(spark, data_dir):
+    from liftwise.learning import model
+    trained, test = _fitted(spark, data_dir)
+    return model.evaluate_classifier(trained.model, test)
+
+
+def model_report(spark, data_dir):
+    from liftwise.learning import model
+    from liftwise.sources.stage import new_version
+    trained, test = _fitted(spark, data_dir)
+    metrics = model.evaluate_classifier(trained.model, test)
+    version = new_version()
+    return model.model_report(trained, metrics, jobs.workspace(spark, "model_report"), version)
+
+
+def end_to_end_training(spark, data_dir, version: str = DEFAULT_VERSION):
+    from liftwise.plans.training import run_training
+    return run_training(_raw(spark, data_dir), _drops(spark, data_dir), version,
+                        jobs.workspace(spark, "end_to_end_training"))

@@ -89,8 +89,11 @@ def with_chunks(df: DataFrame, key: Sequence[str], time: str,
         out = attach(df, bounds, list(key), "left")
         timed_chunk = F.coalesce(
             F.floor((F.col(time) - F.col("_c0")) / F.col("_cw")).cast("bigint"), F.lit(0).cast("bigint"))
-        out = out
-    chunk = F.when(F.col(time).isNull(), F.lit(_NULL_TIME_CHUNK)).otherwise(timed_chunk)
+    if bounds is None:
+        # One chunk per key: rows without a time simply sort last inside it.
+        chunk = timed_chunk
+    else:
+        chunk = F.when(F.col(time).isNull(), F.lit(_NULL_TIME_CHUNK)).otherwise(timed_chunk)
     out = out.withColumn("_chunk", chunk)
     if bounds is not None:
         out = out.drop("_c0", "_cw")

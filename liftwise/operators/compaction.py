@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.numeric import clean_double, ratio
 from liftwise.operators.series import scan_series
-from liftwise.session import attach
+from liftwise.session import attach, materialize
 
 TELEMETRY_COLUMNS = ["machine", "seq", "fffid", "height", "load", "on_duty", "ts_ms",
                      "latitude", "longitude", "speed"]
@@ -69,10 +69,11 @@ def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
     if missing:
         raise ValueError(f"required columns missing: {missing}")
     compacted = compact_off_duty(readings)
-    classes = classify_from_compacted(compacted).where(F.col("vehicle_type") == "forklift")
-    if require and classes.isEmpty():
+    forklifts = materialize(classify_from_compacted(compacted)
+                            .where(F.col("vehicle_type") == "forklift").select("machine"))
+    if require and forklifts.isEmpty():
         raise ValueError("no forklift file in the labelled stage")
-    return attach(compacted, classes.select("machine"), ["machine"], "left_semi").select(
+    return attach(compacted, forklifts, ["machine"], "left_semi", materialized=True).select(
         *readings.columns)
 
 

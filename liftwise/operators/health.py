@@ -176,13 +176,15 @@ def load_intervals(readings: DataFrame) -> DataFrame:
     rows = loaded_rows(readings)
     seg = rows.groupBy("machine", "run_id").agg(
         F.max("loaded").alias("state"), F.min("ts_ms").alias("start_ms"),
-        F.max("ts_ms").alias("last_ms"), F.max("median_gap_ms").alias("median_gap_ms"))
-    span = seg.groupBy("machine").agg(F.min("start_ms").alias("span_start_ms"),
-                                      F.max("last_ms").alias("span_end_ms"))
+        F.max("ts_ms").alias("last_ms"))
+    # Only a machine's last row carries its median gap.
+    span = rows.groupBy("machine").agg(F.min("ts_ms").alias("span_start_ms"),
+                                       F.max("ts_ms").alias("span_end_ms"),
+                                       F.max("median_gap_ms").alias("median_gap_ms"))
     g = F.when(F.col("median_gap_ms") > 0, F.col("median_gap_ms")).otherwise(F.lit(1000.0))
-    loaded = seg.where(F.col("state")).select(
+    loaded = seg.where(F.col("state")).join(span, "machine").select(
         "machine", F.col("run_id").cast("bigint"), F.col("start_ms").cast("bigint"),
-        (F.col("last_ms") + g).cast("double").alias("end_ms"))
-    return loaded.join(span, "machine").select(
+        (F.col("last_ms") + g).cast("double").alias("end_ms"), "span_start_ms", "span_end_ms")
+    return loaded.select(
         "machine", "run_id", "start_ms", "end_ms",
         F.col("span_start_ms").cast("bigint"), F.col("span_end_ms").cast("bigint"))

@@ -29,6 +29,7 @@ bound, checked again before it is broadcast.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,22 +62,60 @@ def chunk_bounds(df: DataFrame, key: Sequence[str], time: str,
     """Per-key slicing for keys with more than ``chunk_rows`` timed rows.
 
     Returns ``None`` when no key needs cutting; otherwise a materialized table
-    of ``key, _c0 (slice origin), _cw (slice width)``.
+    of ``key, _c0 (slice origin), _cw (slice width)``. Rows are counted per key
+    first (a cheap map-side aggregate); the time percentiles that set the
+    slice width are only computed for the keys that need cutting.
     """
     limit = chunk_rows_setting(df, chunk_rows)
-    stats = (df.where(F.col(time).isNotNull())
+    timed = df.where(F.col(time).isNotNull())
+    big = materialize(timed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > F.lit(limit)))
+    if big.isEmpty():
+        return None
+    stats = (attach(timed, big.select(*key), list(key), "left_semi", materialized=True)
              .groupBy(*key)
              .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(time, [0.01, 0.99], 200).alias("_q"))
-             .where(F.col("_n") > F.lit(limit)))
+                  F.percentile_approx(time, [0.01, 0.99], 200).alias("_q")))
     span = (F.col("_q")[1] - F.col("_q")[0] + F.lit(1)).cast("double")
     slices = F.greatest(F.lit(1.0), F.col("_n") * F.lit(0.98) / F.lit(float(limit)))
     bounds = stats.select(*key, F.col("_q")[0].alias("_c0"),
                           F.greatest(F.lit(1), F.ceil(span / slices)).cast("bigint").alias("_cw"))
-    bounds = materialize(bounds)
-    if bounds.isEmpty():
-        return None
-    return bounds
+    return materialize(bounds)
+
+
+class _Shared:
+    def __init__(self, base: DataFrame, key: Sequence[str], time: str):
+        self.base, self.key, self.time = base, list(key), time
+        self.done, self.value = False, None
+
+
+_SHARED: list[_Shared] = []
+
+
+@contextmanager
+def shared_bounds(base: DataFrame, key: Sequence[str] = ("machine",), time: str = "ts_ms"):
+    """Within the block, series over ``key`` and ``time`` reuse one cut computed from ``base``.
+
+    Valid for any table whose rows per key are a subset of ``base``'s (filters,
+    compaction, cleaning): a subset never puts more rows in a slice than its
+    base. The cut is computed once, on first use, from the base table alone,
+    instead of from each derived table's whole lineage.
+    """
+    entry = _Shared(base, key, time)
+    _SHARED.append(entry)
+    try:
+        yield entry
+    finally:
+        _SHARED.remove(entry)
+
+
+def _auto_bounds(df: DataFrame, key: list[str], time: str, chunk_rows: int | None):
+    for entry in reversed(_SHARED):
+        if entry.key == key and entry.time == time and chunk_rows is None:
+            if not entry.done:
+                entry.value, entry.done = chunk_bounds(entry.base, key, time), True
+            return entry.value
+    return chunk_bounds(df, key, time, chunk_rows)
 
 
 def with_chunks(df: DataFrame, key: Sequence[str], time: str,
@@ -86,7 +125,7 @@ def with_chunks(df: DataFrame, key: Sequence[str], time: str,
         timed_chunk = F.lit(0).cast("bigint")
         out = df
     else:
-        out = attach(df, bounds, list(key), "left")
+        out = attach(df, bounds, list(key), "left", materialized=True)
         timed_chunk = F.coalesce(
             F.floor((F.col(time) - F.col("_c0")) / F.col("_cw")).cast("bigint"), F.lit(0).cast("bigint"))
     if bounds is None:
@@ -127,7 +166,7 @@ def scan_series(df: DataFrame,
     key, order = list(key), list(order)
     carry = list(dict.fromkeys(list(prev) + list(next_)))
     if isinstance(bounds, str):
-        bounds = chunk_bounds(df, key, order[0], chunk_rows)
+        bounds = _auto_bounds(df, key, order[0], chunk_rows)
     base = with_chunks(df, key, order[0], bounds)
     w = Window.partitionBy(*key, "_chunk").orderBy(*_order_exprs(order))
 
@@ -269,10 +308,17 @@ def timed_series(df: DataFrame,
     s = scan_series(rows, key, order, prev=prev, next_=[time], flags=flags,
                     bounds=bounds, chunk_rows=chunk_rows)
     s = s.withColumn("gap_ms", F.when(F.col("has_next"), F.col(f"next_{time}") - F.col(time)))
-    medians = s.groupBy(*key).agg(F.median("gap_ms").alias("median_gap_ms"))
-    s = attach(s, medians, key, "left")
-    fallback = F.when(F.col("median_gap_ms") > 0, F.col("median_gap_ms")).otherwise(
-        F.lit(DURATION_FALLBACK_MS))
-    return s.withColumn(
-        "dur_ms", F.when(F.col("has_next"), F.col("gap_ms").cast("double")).otherwise(fallback)
-    ).drop(f"next_{time}")
+    s = s.drop(f"next_{time}")
+    # One per-key aggregate gives both the median gap and the key's last row
+    # (the largest in time order), so the last rows need no join.
+    cols = s.columns
+    per_key = s.groupBy(*key).agg(
+        F.median("gap_ms").alias("_median"),
+        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    fallback = F.when(F.col("_median") > 0, F.col("_median")).otherwise(F.lit(DURATION_FALLBACK_MS))
+    last = per_key.select(*[F.col("_last")[c].alias(c) for c in cols],
+                          F.col("_median").cast("double").alias("median_gap_ms"),
+                          fallback.cast("double").alias("dur_ms"))
+    inner = s.where(F.col("has_next")).withColumns({
+        "median_gap_ms": F.lit(None).cast("double"), "dur_ms": F.col("gap_ms").cast("double")})
+    return inner.unionByName(last)

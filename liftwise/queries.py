@@ -9,13 +9,15 @@ in ``liftwise.operators``, ``liftwise.sources`` and ``liftwise.plans``.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.functions.numeric import gt
 from liftwise.functions.text import fixed, join_texts, percent
 from liftwise.operators import (anomalies, approx, calendar, carrying, cleaning, compaction,
-                                health, quality, ranking, safety)
+                                health, quality, ranking, safety, series)
 from liftwise.plans import jobs
 from liftwise.sources import drops as drop_log
 from liftwise.sources import raw, stage
@@ -24,6 +26,16 @@ from liftwise.sources import raw, stage
 DEFAULT_VERSION = "main"
 
 
+def _query(fn):
+    """Run a query with one chunk cut per base table, shared by all its series steps."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        with series.shared_bounds(table(spark, data_dir, "readings")), \
+                series.shared_bounds(table(spark, data_dir, "carrying_samples"), ("source_file",)):
+            return fn(spark, data_dir, *args, **kwargs)
+    return run
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -39,18 +51,22 @@ def _forklifts(spark, data_dir):
 
 # --- durations, runs, states -------------------------------------------------
 
+@_query
 def sample_durations(spark, data_dir):
     return health.sample_durations(_readings(spark, data_dir))
 
 
+@_query
 def run_ids(spark, data_dir):
     return health.run_ids(_readings(spark, data_dir))
 
 
+@_query
 def state_segments(spark, data_dir):
     return health.state_segments(_readings(spark, data_dir))
 
 
+@_query
 def threshold_states(spark, data_dir):
     r = _readings(spark, data_dir)
     return r.select("machine", "seq", gt("load", 0.0).alias("loaded"),
@@ -58,10 +74,12 @@ def threshold_states(spark, data_dir):
                     gt("speed", 8.0).alias("fast"), gt("speed", 1.0).alias("moving"))
 
 
+@_query
 def valid_samples(spark, data_dir, consumer: str = "health"):
     return cleaning.valid_samples(_readings(spark, data_dir), consumer)
 
 
+@_query
 def eligible_samples(spark, data_dir):
     r = _readings(spark, data_dir)
     return r.select("machine", "seq", carrying.eligible_expr().alias("eligible"))
@@ -69,46 +87,57 @@ def eligible_samples(spark, data_dir):
 
 # --- load-sensor health ---------------------------------------------------------
 
+@_query
 def duty_cycle(spark, data_dir):
     return health.duty_cycle(_readings(spark, data_dir))
 
 
+@_query
 def segment_stats(spark, data_dir):
     return health.segment_stats(_readings(spark, data_dir))
 
 
+@_query
 def toggle_rate(spark, data_dir):
     return health.toggle_rate(_readings(spark, data_dir))
 
 
+@_query
 def fast_flips(spark, data_dir):
     return health.fast_flips(_readings(spark, data_dir))
 
 
+@_query
 def load_sensor_summary(spark, data_dir):
     return health.load_sensor_summary(_readings(spark, data_dir))
 
 
+@_query
 def load_anomaly_metrics(spark, data_dir):
     return health.load_anomaly_metrics(_readings(spark, data_dir))
 
 
+@_query
 def load_anomalies(spark, data_dir):
     return anomalies.load_anomalies(health.load_anomaly_metrics(_forklifts(spark, data_dir)))
 
 
+@_query
 def load_intervals(spark, data_dir):
     return health.load_intervals(_readings(spark, data_dir))
 
 
+@_query
 def rank_load_sensors(spark, data_dir):
     return ranking.rank_load_sensors(health.load_sensor_summary(_readings(spark, data_dir)))
 
 
+@_query
 def rank_load_toggles(spark, data_dir):
     return ranking.rank_load_toggles(load_anomalies(spark, data_dir))
 
 
+@_query
 def load_sensor_report(spark, data_dir):
     out = jobs.load_sensor_report(_readings(spark, data_dir), jobs.workspace(spark, "load_sensor_report"))
     return out.select(*health.SUMMARY_COLUMNS, "rank")
@@ -116,26 +145,32 @@ def load_sensor_report(spark, data_dir):
 
 # --- compaction and classes ------------------------------------------------------
 
+@_query
 def compact_off_duty(spark, data_dir):
     return compaction.compact_off_duty(_readings(spark, data_dir))
 
 
+@_query
 def classify_vehicles(spark, data_dir):
     return compaction.classify_vehicles(_readings(spark, data_dir))
 
 
+@_query
 def compaction_stats(spark, data_dir):
     return compaction.compaction_stats(_readings(spark, data_dir))
 
 
+@_query
 def compaction_summary(spark, data_dir):
     return compaction.compaction_summary(compaction.compaction_stats(_readings(spark, data_dir)))
 
 
+@_query
 def read_stage(spark, data_dir):
     return _forklifts(spark, data_dir)
 
 
+@_query
 def write_stage(spark, data_dir):
     """The labelled stage written under a fresh run folder and read back."""
     labelled = compaction.labelled_stage(_readings(spark, data_dir))
@@ -146,58 +181,71 @@ def write_stage(spark, data_dir):
 
 # --- height cleaning -------------------------------------------------------------
 
+@_query
 def clean_height_drop(spark, data_dir):
     return cleaning.clean_height(_forklifts(spark, data_dir), "drop")
 
 
+@_query
 def clean_height_clip(spark, data_dir):
     return cleaning.clean_height(_forklifts(spark, data_dir), "clip")
 
 
+@_query
 def clean_height_scale(spark, data_dir):
     return cleaning.clean_height(_forklifts(spark, data_dir), "scale")
 
 
+@_query
 def height_cleaning_stats(spark, data_dir, mode: str = "scale"):
     return cleaning.height_cleaning_stats(_forklifts(spark, data_dir), mode)
 
 
+@_query
 def clean_height_job(spark, data_dir):
     res = jobs.clean_height_job(_readings(spark, data_dir), jobs.workspace(spark, "clean_height_job"),
                                 input_location=f"{data_dir}/readings.parquet")
     return res.frame.select(*raw.TELEMETRY_COLUMNS)
 
 
+@_query
 def height_timeline(spark, data_dir):
     return cleaning.height_timeline(_forklifts(spark, data_dir))
 
 
 # --- carrying --------------------------------------------------------------------
 
+@_query
 def height_sensor_trust(spark, data_dir):
     return carrying.height_sensor_trust(_readings(spark, data_dir))
 
 
+@_query
 def carrying_candidate(spark, data_dir):
     return carrying.with_candidates(_readings(spark, data_dir)).select("machine", "seq", "candidate")
 
 
+@_query
 def drop_short_pulses(spark, data_dir):
     return carrying.drop_short_pulses(_readings(spark, data_dir))
 
 
+@_query
 def bridge_gaps(spark, data_dir):
     return carrying.bridge_gaps(_readings(spark, data_dir))
 
 
+@_query
 def label_samples(spark, data_dir):
     return carrying.label_samples(_readings(spark, data_dir))
 
 
+@_query
 def add_carrying(spark, data_dir):
     return carrying.add_carrying(_readings(spark, data_dir)).select("machine", "seq", "ts_ms", "carrying")
 
 
+@_query
 def carrying_job(spark, data_dir):
     readings = _readings(spark, data_dir)
     cleaned = jobs.clean_height_job(readings).frame
@@ -207,18 +255,22 @@ def carrying_job(spark, data_dir):
 
 # --- safety ------------------------------------------------------------------------
 
+@_query
 def event_stats(spark, data_dir):
     return safety.event_stats(_readings(spark, data_dir))
 
 
+@_query
 def safety_summary(spark, data_dir):
     return safety.safety_summary(_readings(spark, data_dir))
 
 
+@_query
 def safety_alerts(spark, data_dir):
     return safety.safety_alerts(safety.safety_summary(_readings(spark, data_dir)))
 
 
+@_query
 def rank_safety(spark, data_dir):
     return ranking.rank_safety(safety_alerts(spark, data_dir))
 
@@ -227,15 +279,18 @@ def _cleaned(spark, data_dir):
     return jobs.clean_height_job(_readings(spark, data_dir)).frame
 
 
+@_query
 def safety_report(spark, data_dir):
     return jobs.safety_report(_cleaned(spark, data_dir), jobs.workspace(spark, "safety_report"))
 
 
+@_query
 def rank_height_toggles(spark, data_dir):
     alerts = safety.safety_alerts(safety.safety_summary(_cleaned(spark, data_dir)))
     return ranking.rank_height_toggles(alerts)
 
 
+@_query
 def write_report(spark, data_dir):
     """Safety alerts written as a delimited report under a fresh run folder and read back."""
     alerts = safety_alerts(spark, data_dir)
@@ -246,14 +301,17 @@ def write_report(spark, data_dir):
 
 # --- calendar reports ---------------------------------------------------------------
 
+@_query
 def fill_calendar(spark, data_dir):
     return calendar.fill_calendar(_readings(spark, data_dir))
 
 
+@_query
 def load_utilization(spark, data_dir, frequency: str = "1D"):
     return calendar.load_utilization(_readings(spark, data_dir), frequency)
 
 
+@_query
 def fleet_daily_utilization(spark, data_dir):
     return calendar.fleet_daily_utilization(_readings(spark, data_dir))
 
@@ -262,26 +320,32 @@ def _samples(spark, data_dir):
     return table(spark, data_dir, "carrying_samples")
 
 
+@_query
 def carrying_segments(spark, data_dir):
     return calendar.carrying_segments(_samples(spark, data_dir))
 
 
+@_query
 def carrying_timeline(spark, data_dir):
     return calendar.carrying_timeline(_samples(spark, data_dir))
 
 
+@_query
 def carrying_utilization(spark, data_dir):
     return calendar.carrying_utilization(_samples(spark, data_dir))
 
 
+@_query
 def daily_carrying_metrics(spark, data_dir):
     return calendar.daily_carrying_metrics(_samples(spark, data_dir))
 
 
+@_query
 def carrying_duration_histogram(spark, data_dir):
     return calendar.carrying_duration_histogram(_samples(spark, data_dir))
 
 
+@_query
 def heuristic_label_agreement(spark, data_dir):
     s = _samples(spark, data_dir)
     rule = carrying.add_carrying(s.withColumnRenamed("carrying", "label"), key="source_file")
@@ -298,10 +362,12 @@ def heuristic_label_agreement(spark, data_dir):
 
 # --- fleet overview and profiles ----------------------------------------------------
 
+@_query
 def data_quality_report(spark, data_dir):
     return quality.data_quality_report(_readings(spark, data_dir))
 
 
+@_query
 def fleet_health_overview(spark, data_dir):
     r = _readings(spark, data_dir)
     classes = compaction.classify_vehicles(r)
@@ -315,6 +381,7 @@ def fleet_health_overview(spark, data_dir):
                       (count("anomaly_reasons") + count("alerts")).cast("int").alias("issues"))
 
 
+@_query
 def format_report(spark, data_dir):
     """Display text of the load-sensor, anomaly and safety reports, one row per forklift."""
     forklifts = _forklifts(spark, data_dir)
@@ -341,14 +408,17 @@ def format_report(spark, data_dir):
 
 # --- approximate statistics ---------------------------------------------------------
 
+@_query
 def approx_median_gap(spark, data_dir):
     return approx.approx_median_gap(_readings(spark, data_dir))
 
 
+@_query
 def approx_active_machines(spark, data_dir):
     return approx.approx_active_machines(_readings(spark, data_dir))
 
 
+@_query
 def approx_run_duration_quantiles(spark, data_dir):
     return approx.approx_run_duration_quantiles(_readings(spark, data_dir))
 
@@ -363,52 +433,63 @@ def _drops(spark, data_dir):
     return table(spark, data_dir, "drops")
 
 
+@_query
 def coerce_telemetry(spark, data_dir):
     return raw.coerce_telemetry(_raw(spark, data_dir))
 
 
+@_query
 def reject_raw_lines(spark, data_dir):
     return raw.reject_raw_lines(_raw(spark, data_dir))
 
 
+@_query
 def read_raw(spark, data_dir, version: str = DEFAULT_VERSION):
     drop_id = drop_log.resolve_version(_drops(spark, data_dir), version)
     return raw.read_raw(_raw(spark, data_dir), drop_id)
 
 
+@_query
 def latest_raw_files(spark, data_dir):
     return drop_log.latest_raw_files(_raw(spark, data_dir), _drops(spark, data_dir))
 
 
+@_query
 def drop_file_changes(spark, data_dir):
     return drop_log.drop_file_changes(_raw(spark, data_dir), _drops(spark, data_dir))
 
 
+@_query
 def drop_ingest_summary(spark, data_dir):
     return drop_log.drop_ingest_summary(_raw(spark, data_dir), _drops(spark, data_dir))
 
 
+@_query
 def read_snapshot(spark, data_dir, version: str = DEFAULT_VERSION):
     return drop_log.read_snapshot(_raw(spark, data_dir), _drops(spark, data_dir), version)
 
 
+@_query
 def assign_headers_job(spark, data_dir, version: str = DEFAULT_VERSION):
     drop_id = drop_log.resolve_version(_drops(spark, data_dir), version)
     res = jobs.assign_headers_job(_raw(spark, data_dir), drop_id, jobs.workspace(spark, "assign_headers"))
     return res.frame.select("machine", "vehicle_type", *raw.TELEMETRY_COLUMNS[1:])
 
 
+@_query
 def dataset_manifest(spark, data_dir, version: str = DEFAULT_VERSION):
     out = jobs.dataset_manifest(_raw(spark, data_dir), _drops(spark, data_dir), version)
     return out.select("stage", "files", "row_count", "version")
 
 
+@_query
 def parquet_table(spark, data_dir, name: str = "liftwise_readings"):
     return stage.parquet_table(_readings(spark, data_dir), name)
 
 
 # --- training ------------------------------------------------------------------------
 
+@_query
 def union_machines(spark, data_dir):
     from liftwise.learning import model
     return model.union_machines(_samples(spark, data_dir)).select(
@@ -416,23 +497,27 @@ def union_machines(spark, data_dir):
         "speed", "carrying")
 
 
+@_query
 def training_dataset(spark, data_dir, max_rows: int | None = None):
     from liftwise.learning import model
     return model.training_dataset(_samples(spark, data_dir), max_rows)
 
 
+@_query
 def sample_rows(spark, data_dir, max_rows: int = 1000, seed: int = 42):
     from liftwise.learning import model, sampling
     return sampling.sample_rows(model.training_dataset(_samples(spark, data_dir)), max_rows,
                                 model.KEY, seed)
 
 
+@_query
 def stratified_split(spark, data_dir):
     from liftwise.learning import model, sampling
     s = sampling.stratified_split(model.training_dataset(_samples(spark, data_dir)), model.KEY)
     return s.select("source_file", "seq", "target", "split")
 
 
+@_query
 def standardize_features(spark, data_dir):
     from liftwise.learning import model
     z = model.standardize_features(model.training_dataset(_samples(spark, data_dir)))
@@ -445,18 +530,21 @@ def _fitted(spark, data_dir):
     return model.train_classifier(train), test
 
 
+@_query
 def train_classifier(spark, data_dir):
     from liftwise.learning import model
     trained, _ = _fitted(spark, data_dir)
     return model.coefficients(trained, spark)
 
 
+@_query
 def evaluate_classifier(spark, data_dir):
     from liftwise.learning import model
     trained, test = _fitted(spark, data_dir)
     return model.evaluate_classifier(trained.model, test)
 
 
+@_query
 def model_report(spark, data_dir):
     from liftwise.learning import model
     from liftwise.sources.stage import new_version
@@ -466,6 +554,7 @@ def model_report(spark, data_dir):
     return model.model_report(trained, metrics, jobs.workspace(spark, "model_report"), version)
 
 
+@_query
 def end_to_end_training(spark, data_dir, version: str = DEFAULT_VERSION):
     from liftwise.plans.training import run_training
     return run_training(_raw(spark, data_dir), _drops(spark, data_dir), version,

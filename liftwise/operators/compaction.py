@@ -63,7 +63,8 @@ def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
     """Compacted readings of the machines classed as forklifts; trucks left out.
 
     With ``require``, having no forklift at all is an error. Checking it costs
-    one pass over the per-machine classes, which are small.
+    one pass over the per-machine classes, which are small. The stage is
+    materialized in the checkpoint folder.
     """
     missing = [c for c in ("machine", "seq", "ts_ms", "load") if c not in readings.columns]
     if missing:
@@ -73,8 +74,11 @@ def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
                             .where(F.col("vehicle_type") == "forklift").select("machine"))
     if require and forklifts.isEmpty():
         raise ValueError("no forklift file in the labelled stage")
-    return attach(compacted, forklifts, ["machine"], "left_semi", materialized=True).select(
-        *readings.columns)
+    # The stage feeds several reports (health, cleaning, safety), so it is
+    # written once to the checkpoint folder instead of being recompacted by
+    # every consumer.
+    return materialize(attach(compacted, forklifts, ["machine"], "left_semi", materialized=True)
+                       .select(*readings.columns))
 
 
 def compaction_stats(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.functions.numeric import gt, ratio, zero_if_missing
+from liftwise.operators.median import exact_median
 from liftwise.operators.series import change_flag, scan_series, timed_series
 
 MS_PER_HOUR = 3_600_000.0
@@ -76,15 +77,19 @@ def _per_machine(readings: DataFrame, short_threshold_s: float, speed_threshold:
                            | (F.coalesce(F.col("prev_speed0"), F.lit(0.0)) > speed_threshold))
     seg = segments_of(rows, extra=[F.count_if(fast).alias("fast_flips")])
     short_ms = short_threshold_s * 1000.0
-    return seg.groupBy("machine").agg(
+    per = seg.groupBy("machine").agg(
         F.sum("dur_ms").alias("total_ms"),
         F.sum(F.when(F.col("state"), F.col("dur_ms")).otherwise(0.0)).alias("loaded_ms"),
         F.count(F.lit(1)).alias("runs"),
         F.count_if("state").alias("load_segments"),
         F.count_if(F.col("state") & (F.col("dur_ms") < short_ms)).alias("short_load_segments"),
-        F.median(F.when(F.col("state"), F.col("dur_ms"))).alias("median_load_ms"),
-        F.median(F.when(~F.col("state"), F.col("dur_ms"))).alias("median_unload_ms"),
         F.sum("fast_flips").alias("fast_flip_count"))
+    # A machine can have as many distinct run lengths as runs, so the medians
+    # use the two-pass exact median rather than one in-memory map per machine.
+    med = exact_median(seg, ["machine", "state"], "dur_ms").groupBy("machine").agg(
+        F.max(F.when(F.col("state"), F.col("median"))).alias("median_load_ms"),
+        F.max(F.when(~F.col("state"), F.col("median"))).alias("median_unload_ms"))
+    return per.join(med, "machine", "left")
 
 
 def _summary_columns(m: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ time) and make lineage-cutting checkpoints possible.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,15 +81,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a shared folder before running liftwise jobs")
 
 
+_TABLES_DIR: dict[str, str] = {}
+
+
+def _tables_dir(spark: SparkSession) -> str:
+    """This process's own folder for intermediate tables, under the checkpoint folder."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    if root not in _TABLES_DIR:
+        _TABLES_DIR[root] = f"{root}/liftwise-tables/{uuid.uuid4().hex}"
+        atexit.register(_remove_tables, spark, _TABLES_DIR[root])
+    return _TABLES_DIR[root]
+
+
+def _remove_tables(spark: SparkSession, folder: str) -> None:
+    """Remove the intermediate tables this process wrote (and nothing else)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    except Exception:
+        pass
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used for small per-key side tables: it cuts their lineage (a lost
-    executor does not recompute the whole scan) and makes their row count
-    cheap to check before a broadcast.
+    Used for small per-key side tables and for intermediate tables read by
+    several later steps: it cuts their lineage (a lost executor does not
+    recompute the whole plan), computes them exactly once, and makes their
+    row count cheap to check before a broadcast.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{_tables_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def attach(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",

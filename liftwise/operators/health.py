@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions.numeric import gt, ratio, zero_if_missing
 from liftwise.operators.median import exact_median
+from liftwise.session import materialize
 from liftwise.operators.series import change_flag, scan_series, timed_series
 
 MS_PER_HOUR = 3_600_000.0
@@ -75,7 +76,8 @@ def _per_machine(readings: DataFrame, short_threshold_s: float, speed_threshold:
     rows = loaded_rows(readings)
     fast = F.col("chg") & ((F.col("speed0") > speed_threshold)
                            | (F.coalesce(F.col("prev_speed0"), F.lit(0.0)) > speed_threshold))
-    seg = segments_of(rows, extra=[F.count_if(fast).alias("fast_flips")])
+    # The run table is read twice (totals and medians), so it is written once.
+    seg = materialize(segments_of(rows, extra=[F.count_if(fast).alias("fast_flips")]))
     short_ms = short_threshold_s * 1000.0
     per = seg.groupBy("machine").agg(
         F.sum("dur_ms").alias("total_ms"),

@@ -30,7 +30,8 @@ def _count(df: DataFrame, key: str) -> tuple[int, int]:
     return int(row["f"]), int(row["n"])
 
 
-def run_training(raw_lines: DataFrame, drops: DataFrame, version: str, root: str) -> DataFrame:
+def run_training(raw_lines: DataFrame, drops: DataFrame, version: str, root: str,
+                 table_name: str = "liftwise_training") -> DataFrame:
     spark = raw_lines.sparkSession
     root = root.rstrip("/")
     lines, drop_id = drop_log.snapshot_lines(raw_lines, drops, version)
@@ -52,9 +53,8 @@ def run_training(raw_lines: DataFrame, drops: DataFrame, version: str, root: str
 
     samples = annotated.withColumn("source_file", F.concat(F.col("machine"), F.lit("_forklift.csv")))
     table_at = f"{root}/training"
-    lm.training_dataset(samples).write.parquet(table_at)
-    training = spark.read.parquet(table_at)
-    manifest.append(("training", table_at, *_count(training, "source_file")))
+    training = stage.parquet_table(lm.training_dataset(samples), table_name, table_at)
+    manifest.append(("training", stage.current_path(spark, table_at), *_count(training, "source_file")))
 
     train, test = lm.split_training(training)
     trained = lm.train_classifier(train)

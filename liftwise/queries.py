@@ -484,7 +484,7 @@ def dataset_manifest(spark, data_dir, version: str = DEFAULT_VERSION):
 
 @_query
 def parquet_table(spark, data_dir, name: str = "liftwise_readings"):
-    return stage.parquet_table(_readings(spark, data_dir), name)
+    return stage.parquet_table(_readings(spark, data_dir), name, jobs.workspace(spark, "tables"))
 
 
 # --- training ------------------------------------------------------------------------

@@ -131,7 +131,16 @@ def read_report(spark: SparkSession, location: str, schema: T.StructType) -> Dat
     return df
 
 
-def parquet_table(df: DataFrame, name: str) -> DataFrame:
-    """Save ``df`` as the named table, replacing its earlier content, and read it back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def parquet_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Save ``df`` as the named table, replacing its earlier content, and read it back.
+
+    The rows are written as a new version folder under ``location`` and the
+    name is pointed at it, so readers by name switch to the new content at
+    once and never see a half-written table.
+    """
+    spark = df.sparkSession
+    target = f"{location.rstrip('/')}/v={new_version()}"
+    df.write.parquet(target)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=target, source="parquet")
+    return spark.table(name)

@@ -115,7 +115,9 @@ def test_report_round_trip_keeps_lists_and_doubles(spark, tmp_path):
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in alerts.collect()]
 
 
-def test_parquet_table_replaces_content(spark):
+def test_parquet_table_replaces_content(spark, tmp_path):
     df = readings(spark, [dict(t=i, load=1.0) for i in range(3)])
-    assert stage.parquet_table(df, "liftwise_test_table").count() == 3
-    assert stage.parquet_table(df.limit(1), "liftwise_test_table").count() == 1
+    loc = str(tmp_path / "tables")
+    assert stage.parquet_table(df, "liftwise_test_table", loc).count() == 3
+    assert stage.parquet_table(df.limit(1), "liftwise_test_table", loc).count() == 1
+    assert spark.table("liftwise_test_table").count() == 1

@@ -305,10 +305,21 @@ def timed_series(df: DataFrame,
     key, order = list(key), list(order)
     time = order[0]
     rows = df.where(F.col(time).isNotNull())
+    if isinstance(bounds, str):
+        bounds = _auto_bounds(rows, key, time, chunk_rows)
     s = scan_series(rows, key, order, prev=prev, next_=[time], flags=flags,
                     bounds=bounds, chunk_rows=chunk_rows)
     s = s.withColumn("gap_ms", F.when(F.col("has_next"), F.col(f"next_{time}") - F.col(time)))
     s = s.drop(f"next_{time}")
+    if bounds is None:
+        # Every key is one window partition: its median gap is a window
+        # aggregate over that partition, computed in the same pass.
+        med = F.median("gap_ms").over(Window.partitionBy(*key)).cast("double")
+        fallback = F.when(F.col("median_gap_ms") > 0, F.col("median_gap_ms")).otherwise(
+            F.lit(DURATION_FALLBACK_MS))
+        s = s.withColumn("median_gap_ms", med)
+        return s.withColumn("dur_ms", F.when(F.col("has_next"), F.col("gap_ms").cast("double"))
+                            .otherwise(fallback))
     # One per-key aggregate gives both the median gap and the key's last row
     # (the largest in time order), so the last rows need no join.
     cols = s.columns

@@ -151,7 +151,8 @@ def scan_series(df: DataFrame,
                 flags: dict[str, Flag] | None = None,
                 running_max: Sequence[str] = (),
                 bounds: DataFrame | None | str = "auto",
-                chunk_rows: int | None = None) -> DataFrame:
+                chunk_rows: int | None = None,
+                keep_chunk: bool = False) -> DataFrame:
     """Walk each key's rows in ``order`` (nulls last) and add neighbour values.
 
     Adds ``prev_<c>`` for every column in ``prev`` (null on a key's first row),
@@ -161,6 +162,7 @@ def scan_series(df: DataFrame,
     held, current row included. Flags may only read columns in ``prev``.
     For every column in ``running_max``, ``before_max_<c>`` is the largest
     value of that column on the key's earlier rows (null when there is none).
+    With ``keep_chunk`` the chunk id stays as ``_chunk``.
     """
     flags = dict(flags or {})
     key, order = list(key), list(order)
@@ -205,7 +207,7 @@ def scan_series(df: DataFrame,
             **{f"{name}_count": F.col(f"_c_{name}") for name in flags},
             **{f"before_max_{c}": F.col(f"_m_{c}") for c in running_max},
         })
-        return _drop_internal(out, prev, next_, flags, running_max)
+        return _drop_internal(out, prev, next_, flags, running_max, keep_chunk)
 
     okey = [F.col(order[0]).isNull().alias("_o0")] + [
         F.col(c).alias(f"_o{i + 1}") for i, c in enumerate(order)]
@@ -259,11 +261,13 @@ def scan_series(df: DataFrame,
                            for c in running_max})
     out = out.drop("_prev_last", "_next_first", *[f"_ff_{n}" for n in flags],
                    *[f"_off_{n}" for n in flags], *[f"_om_{c}" for c in running_max])
-    return _drop_internal(out, prev, next_, flags, running_max)
+    return _drop_internal(out, prev, next_, flags, running_max, keep_chunk)
 
 
-def _drop_internal(out: DataFrame, prev, next_, flags, running_max=()) -> DataFrame:
-    return out.drop("_chunk", "_rn", "_nx",
+def _drop_internal(out: DataFrame, prev, next_, flags, running_max=(), keep_chunk=False) -> DataFrame:
+    if not keep_chunk:
+        out = out.drop("_chunk")
+    return out.drop("_rn", "_nx",
                     *[f"_p_{c}" for c in prev], *[f"_n_{c}" for c in next_],
                     *[f"_f_{n}" for n in flags], *[f"_c_{n}" for n in flags],
                     *[f"_m_{c}" for c in running_max])
@@ -307,11 +311,11 @@ def timed_series(df: DataFrame,
     rows = df.where(F.col(time).isNotNull())
     if isinstance(bounds, str):
         bounds = _auto_bounds(rows, key, time, chunk_rows)
-    s = scan_series(rows, key, order, prev=prev, next_=[time], flags=flags,
-                    bounds=bounds, chunk_rows=chunk_rows)
-    s = s.withColumn("gap_ms", F.when(F.col("has_next"), F.col(f"next_{time}") - F.col(time)))
-    s = s.drop(f"next_{time}")
     if bounds is None:
+        s = scan_series(rows, key, order, prev=prev, next_=[time], flags=flags,
+                        bounds=bounds, chunk_rows=chunk_rows)
+        s = s.withColumn("gap_ms", F.when(F.col("has_next"), F.col(f"next_{time}") - F.col(time)))
+        s = s.drop(f"next_{time}")
         # Every key is one window partition: its median gap is a window
         # aggregate over that partition, computed in the same pass.
         med = F.median("gap_ms").over(Window.partitionBy(*key)).cast("double")
@@ -320,16 +324,24 @@ def timed_series(df: DataFrame,
         s = s.withColumn("median_gap_ms", med)
         return s.withColumn("dur_ms", F.when(F.col("has_next"), F.col("gap_ms").cast("double"))
                             .otherwise(fallback))
-    # One per-key aggregate gives both the median gap and the key's last row
-    # (the largest in time order), so the last rows need no join.
-    cols = s.columns
-    per_key = s.groupBy(*key).agg(
-        F.median("gap_ms").alias("_median"),
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
-    fallback = F.when(F.col("_median") > 0, F.col("_median")).otherwise(F.lit(DURATION_FALLBACK_MS))
-    last = per_key.select(*[F.col("_last")[c].alias(c) for c in cols],
-                          F.col("_median").cast("double").alias("median_gap_ms"),
-                          fallback.cast("double").alias("dur_ms"))
-    inner = s.where(F.col("has_next")).withColumns({
-        "median_gap_ms": F.lit(None).cast("double"), "dur_ms": F.col("gap_ms").cast("double")})
-    return inner.unionByName(last)
+    # Machines that were cut span several chunks. Every other machine is one
+    # chunk, so a window aggregate over its chunk gives its median gap in the
+    # same pass. The cut machines' medians come from a light pass over only
+    # their rows (key and order columns), filtered before its window; that
+    # table has at most one row per cut machine, a bound set by the cut.
+    s = scan_series(rows, key, order, prev=prev, next_=[time], flags=flags,
+                    bounds=bounds, chunk_rows=chunk_rows, keep_chunk=True)
+    s = s.withColumn("gap_ms", F.when(F.col("has_next"), F.col(f"next_{time}") - F.col(time)))
+    s = s.drop(f"next_{time}")
+    cut = attach(rows.select(*key, *order), bounds.select(*key), key, "left_semi", materialized=True)
+    light = scan_series(cut, key, order, next_=[time], bounds=bounds, chunk_rows=chunk_rows)
+    cut_medians = light.groupBy(*key).agg(
+        F.median(F.col(f"next_{time}") - F.col(time)).cast("double").alias("_cut_median"))
+    s = attach(s, cut_medians, key, "left")
+    in_chunk = F.median("gap_ms").over(Window.partitionBy(*key, "_chunk")).cast("double")
+    s = s.withColumn("median_gap_ms", F.coalesce(F.col("_cut_median"), in_chunk)).drop(
+        "_cut_median", "_chunk")
+    fallback = F.when(F.col("median_gap_ms") > 0, F.col("median_gap_ms")).otherwise(
+        F.lit(DURATION_FALLBACK_MS))
+    return s.withColumn("dur_ms", F.when(F.col("has_next"), F.col("gap_ms").cast("double"))
+                        .otherwise(fallback))

@@ -4,12 +4,11 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from liftwise.operators import (anomalies, calendar, carrying, cleaning, compaction, health,
                                 safety)
 
-from fixtures import T0, ms, readings, samples
+from fixtures import ms, readings, samples
 
 
 def by_seq(df, *cols):

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from liftwise.operators import compaction, safety
 from liftwise.sources import drops as drop_log

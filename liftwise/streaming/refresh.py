@@ -45,6 +45,10 @@ class IncrementalRefresh:
         return f"{self.root}/log"
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        if "_block" in batch.columns:
+            # Lines read from files: number them in file order within the batch.
+            batch = batch.withColumn("line_no", F.col("_block") * F.lit(1 << 22) + (
+                F.monotonically_increasing_id() % F.lit(1 << 33))).drop("_block")
         order = drop_log.drop_order(self.drops).select("drop_id", "pos")
         lines = attach(batch.where(F.col("file_name").endswith(".csv")), order, ["drop_id"], "inner")
         # Newest copy of every file inside this batch (a batch may hold several drops).
@@ -76,3 +80,20 @@ def raw_line_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Raw lines arriving as one Parquet file per drop in ``landing``, one drop per micro-batch."""
     return (spark.readStream.schema(RAW_LINE_SCHEMA).option("maxFilesPerTrigger", 1)
             .parquet(landing))
+
+
+def raw_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ``;``-separated files arriving as ``<root>/<drop_id>/<name>.csv``, one folder per drop.
+
+    Lines keep their file order; their numbers (assigned per micro-batch)
+    combine the byte offset of the file split with the position inside it,
+    so they increase along the file but are not dense.
+    """
+    path = F.col("_metadata.file_path")
+    name = F.regexp_extract(path, r"([^/]+)$", 1)
+    return (spark.readStream.format("text").option("pathGlobFilter", "*.csv")
+            .load(f"{root.rstrip('/')}/*/")
+            .select(F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("drop_id"),
+                    F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.col("value").alias("line")))

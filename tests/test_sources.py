@@ -120,3 +120,26 @@ def test_parquet_table_replaces_content(spark, tmp_path):
     assert stage.parquet_table(df, "liftwise_test_table", loc).count() == 3
     assert stage.parquet_table(df.limit(1), "liftwise_test_table", loc).count() == 1
     assert spark.table("liftwise_test_table").count() == 1
+
+
+def test_stage_files_grouped_by_header(spark, tmp_path):
+    # Stage files below are made up for the test; one lacks Speed, one lacks Carrying.
+    folder = tmp_path / "stage"
+    folder.mkdir()
+    head = "FFFID,Height,Load,OnDuty,Timestamp,Latitude,Longitude,Speed,Carrying\n"
+    (folder / "a_forklift.csv").write_text(head + "F,1.5,1,1,1700000000000,0,0,2.0,True\n"
+                                           "F,0.0,0,1,1700000001000,0,0,x,False\n")
+    (folder / "b_forklift_v2.csv").write_text("FFFID,Height,Load,OnDuty,Timestamp,Latitude,Longitude,Carrying\n"
+                                              "F,2.0,1,1,1700000000000,0,0,True\n")
+    (folder / "c_forklift.csv").write_text("FFFID,Height,Load,OnDuty,Timestamp,Latitude,Longitude,Speed\n"
+                                           "F,3.0,1,1,1700000000000,0,0,1.0\n")
+    (folder / "d_truck.csv").write_text(head + "F,0,0,1,1700000000000,0,0,1.0,False\n")
+    from liftwise.sources.files import read_stage_files
+    df = read_stage_files(spark, str(folder))
+    rows = sorted((r.machine, r.height, r.speed, r.carrying) for r in df.collect())
+    assert rows == [("a", 0.0, None, False), ("a", 1.5, 2.0, True), ("b", 2.0, None, True),
+                    ("c", 3.0, 1.0, None)]
+    with pytest.raises(ValueError):
+        read_stage_files(spark, str(folder), required=("Timestamp", "Load", "Speed"))
+    with pytest.raises(ValueError):
+        read_stage_files(spark, str(folder), pattern="*_none.csv")

@@ -72,13 +72,14 @@ def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
     compacted = compact_off_duty(readings)
     forklifts = materialize(classify_from_compacted(compacted)
                             .where(F.col("vehicle_type") == "forklift").select("machine"))
-    if require and forklifts.isEmpty():
+    n = forklifts.count()
+    if require and n == 0:
         raise ValueError("no forklift file in the labelled stage")
     # The stage feeds several reports (health, cleaning, safety), so it is
     # written once to the checkpoint folder instead of being recompacted by
     # every consumer.
-    return materialize(attach(compacted, forklifts, ["machine"], "left_semi", materialized=True)
-                       .select(*readings.columns))
+    return materialize(attach(compacted, forklifts, ["machine"], "left_semi", materialized=True,
+                              rows=n).select(*readings.columns))
 
 
 def compaction_stats(readings: DataFrame) -> DataFrame:

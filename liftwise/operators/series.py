@@ -68,10 +68,12 @@ def chunk_bounds(df: DataFrame, key: Sequence[str], time: str,
     """
     limit = chunk_rows_setting(df, chunk_rows)
     timed = df.where(F.col(time).isNotNull())
-    big = materialize(timed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > F.lit(limit)))
-    if big.isEmpty():
+    counts = timed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(limit))
+    # One probe decides whether any key needs cutting; only then is the
+    # per-key table written.
+    if not counts.limit(1).collect():
         return None
+    big = materialize(counts)
     stats = (attach(timed, big.select(*key), list(key), "left_semi", materialized=True)
              .groupBy(*key)
              .agg(F.count(F.lit(1)).alias("_n"),

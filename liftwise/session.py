@@ -117,16 +117,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def attach(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-           row_limit: int = BROADCAST_ROW_LIMIT, materialized: bool = False) -> DataFrame:
+           row_limit: int = BROADCAST_ROW_LIMIT, materialized: bool = False,
+           rows: int | None = None) -> DataFrame:
     """Join a per-key side table onto a large table.
 
     The side table is materialized (unless it already is) and counted first.
     It is broadcast only when its row count is within ``row_limit``; otherwise
     the join is left to a shuffle join, whose skewed partitions adaptive
-    execution splits.
+    execution splits. A caller that already counted the side table passes
+    ``rows``.
     """
     if not materialized:
         small = materialize(small)
-    if small.count() <= row_limit:
+    if (rows if rows is not None else small.count()) <= row_limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

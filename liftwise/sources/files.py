@@ -3,18 +3,17 @@
 Stage files are comma-separated with a header line. Files written at
 different times do not all carry the same columns (``Speed`` or ``Carrying``
 may be absent), and a CSV scan over many files binds columns by position. So
-the files are first grouped by their header line, each group is read with
-exactly its own columns (all as text, parsed strictly afterwards), and the
-groups are stacked by column name.
+every field is taken by name from its own file's header line, and parsed
+strictly afterwards.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from liftwise.functions.numeric import parse_epoch_ms, parse_number
+from liftwise.session import attach, materialize
 
 # Header names of stage files and the names they get here.
 FILE_COLUMNS = {"FFFID": "fffid", "Height": "height", "Load": "load", "OnDuty": "on_duty",
@@ -24,65 +23,57 @@ OUTPUT = ["source_file", "machine", "seq", "fffid", "height", "load", "on_duty",
           "latitude", "longitude", "speed", "carrying"]
 
 
-def _headers(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
-    """Header line -> files having it (one small row per file)."""
-    text = (spark.read.option("pathGlobFilter", pattern).text(folder)
-            .select("value", F.col("_metadata.file_path").alias("path")))
-    heads = (text.where(F.col("value").contains("Timestamp"))
-             .groupBy(F.regexp_replace("value", "\r$", "").alias("header"))
-             .agg(F.collect_set("path").alias("paths")).collect())
-    return {r["header"]: list(r["paths"]) for r in heads}
-
-
 def read_stage_files(spark: SparkSession, folder: str, pattern: str = "*_forklift*.csv",
                      required: tuple[str, ...] = ("Timestamp", "Load")) -> DataFrame:
     """Rows of every matching stage file, typed, with ``source_file``, ``machine`` and ``seq``.
 
-    No matching file, or a file lacking a required column, is an error. Lines
-    keep their file order in ``seq`` (split offset plus position; increasing,
-    not dense). ``machine`` is the file name without ``_forklift``/``_truck``
-    and what follows.
+    Each file's header line becomes an array of column names, joined to that
+    file's data lines (a per-file side table, size-checked before any
+    broadcast), and every field is picked by its position in its own file's
+    header. No file list ever passes through the driver. No matching file, or
+    a file lacking a required column, is an error. Lines keep their file order
+    in ``seq`` (split offset plus position; increasing, not dense).
+    ``machine`` is the file name without ``_forklift``/``_truck`` and what
+    follows.
     """
-    groups = _headers(spark, folder, pattern)
-    if not groups:
+    text = (spark.read.option("pathGlobFilter", pattern).text(folder)
+            .select(F.regexp_replace("value", "\r$", "").alias("line"),
+                    F.col("_metadata.file_path").alias("_path"),
+                    (F.col("_metadata.file_block_start") * F.lit(1 << 22)
+                     + (F.monotonically_increasing_id() % F.lit(1 << 33))).alias("seq")))
+    is_header = F.col("line").contains("Timestamp")
+    headers = text.where(is_header).groupBy("_path").agg(
+        F.transform(F.split(F.first("line"), ","), lambda x: F.trim(x)).alias("_names"))
+    headers = materialize(headers)
+    if headers.isEmpty():
         raise ValueError(f"no stage file matching {pattern} in {folder}")
-    frames = []
-    for header, paths in groups.items():
-        names = [h.strip() for h in header.split(",")]
-        missing = [c for c in required if c not in names]
-        if missing:
-            raise ValueError(f"stage files lack required columns {missing}: {paths[:3]}")
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (spark.read.option("header", True).schema(schema).csv(paths)
-              .withColumns({"_path": F.col("_metadata.file_path"),
-                            "_block": F.col("_metadata.file_block_start"),
-                            "_i": F.monotonically_increasing_id()}))
-        typed = []
-        for n in names:
-            target = FILE_COLUMNS.get(n)
-            if target is None:
-                continue
-            if target == "fffid":
-                typed.append(F.col(n).alias(target))
-            elif target == "ts_ms":
-                typed.append(parse_epoch_ms(n).alias(target))
-            elif target == "carrying":
-                v = F.lower(F.trim(F.col(n)))
-                typed.append(F.when(v.isin("true", "1"), True).when(v.isin("false", "0"), False)
-                             .alias(target))
-            else:
-                typed.append(parse_number(n).alias(target))
-        name = F.regexp_extract("_path", r"([^/]+)$", 1)
-        frames.append(df.select(
-            F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias("source_file"),
-            (F.col("_block") * F.lit(1 << 22) + (F.col("_i") % F.lit(1 << 33))).alias("seq"), *typed))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    for c, t in (("speed", "double"), ("carrying", "boolean"), ("height", "double"),
-                 ("on_duty", "double"), ("latitude", "double"), ("longitude", "double"),
-                 ("fffid", "string")):
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None).cast(t))
+    for c in required:
+        bad = headers.where(~F.array_contains("_names", c)).select("_path").limit(3).collect()
+        if bad:
+            raise ValueError(f"stage files lack required column {c}: {[r['_path'] for r in bad]}")
+    lines = attach(text.where(~is_header & (F.col("line") != "")), headers, ["_path"], "inner",
+                   materialized=True)
+    fields = F.split(F.col("line"), ",", -1)
+
+    def field(name: str):
+        pos = F.array_position("_names", F.lit(name)).cast("int")
+        return F.when(pos > 0, F.get(fields, pos - 1))
+
+    typed = []
+    for header, target in FILE_COLUMNS.items():
+        raw = field(header)
+        if target == "fffid":
+            typed.append(raw.alias(target))
+        elif target == "ts_ms":
+            typed.append(parse_epoch_ms(raw).alias(target))
+        elif target == "carrying":
+            v = F.lower(F.trim(raw))
+            typed.append(F.when(v.isin("true", "1"), True).when(v.isin("false", "0"), False)
+                         .alias(target))
+        else:
+            typed.append(parse_number(raw).alias(target))
+    name = F.regexp_extract("_path", r"([^/]+)$", 1)
+    out = lines.select(F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias("source_file"),
+                       "seq", *typed)
     out = out.withColumn("machine", F.regexp_replace("source_file", r"_(forklift|truck).*$", ""))
     return out.select(*OUTPUT)

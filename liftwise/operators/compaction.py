@@ -8,25 +8,26 @@ zero or missing is a truck; every other machine is a forklift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftwise.functions.numeric import clean_double, ratio
-from liftwise.operators.series import scan_series
+from liftwise.operators.series import auto_bounds, scan_series
 from liftwise.session import attach, materialize
 
 TELEMETRY_COLUMNS = ["machine", "seq", "fffid", "height", "load", "on_duty", "ts_ms",
                      "latitude", "longitude", "speed"]
 
 
-def mark_redundant(readings: DataFrame, key: str = "machine") -> DataFrame:
+def mark_redundant(readings: DataFrame, key: str = "machine", bounds="auto") -> DataFrame:
     """Add ``redundant``: the row reports on_duty exactly 0 and so does the row before.
 
     Rows are ordered per machine by time with missing times last, then by
     ``seq``. Missing (null or NaN) on_duty is not zero and breaks a run.
     """
     z = F.coalesce(clean_double("on_duty") == F.lit(0.0), F.lit(False))
-    s = scan_series(readings.withColumn("_off", z), [key], ["ts_ms", "seq"], prev=["_off"])
+    s = scan_series(readings.withColumn("_off", z), [key], ["ts_ms", "seq"], prev=["_off"],
+                    bounds=bounds)
     return (s.withColumn("redundant", F.col("_off") & F.col("has_prev") & F.coalesce(
         F.col("prev__off"), F.lit(False)))
         .drop("_off", "prev__off", "has_prev", "has_next"))
@@ -69,7 +70,19 @@ def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
     missing = [c for c in ("machine", "seq", "ts_ms", "load") if c not in readings.columns]
     if missing:
         raise ValueError(f"required columns missing: {missing}")
-    compacted = compact_off_duty(readings)
+    cols = readings.columns
+    bounds = auto_bounds(readings, ["machine"], "ts_ms")
+    if bounds is None:
+        # No machine needs cutting, so each machine is one window partition:
+        # compaction and the "any non-zero height" test run in one pass.
+        kept = mark_redundant(readings, bounds=None).where(~F.col("redundant"))
+        nonzero = F.coalesce(clean_double("height") != F.lit(0.0), F.lit(False))
+        stage = materialize(kept.withColumn("_fk", F.max(nonzero).over(Window.partitionBy("machine")))
+                            .where(F.col("_fk")).select(*cols))
+        if require and stage.isEmpty():
+            raise ValueError("no forklift file in the labelled stage")
+        return stage
+    compacted = mark_redundant(readings, bounds=bounds).where(~F.col("redundant")).select(*cols)
     forklifts = materialize(classify_from_compacted(compacted)
                             .where(F.col("vehicle_type") == "forklift").select("machine"))
     n = forklifts.count()
@@ -79,7 +92,7 @@ def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
     # written once to the checkpoint folder instead of being recompacted by
     # every consumer.
     return materialize(attach(compacted, forklifts, ["machine"], "left_semi", materialized=True,
-                              rows=n).select(*readings.columns))
+                              rows=n).select(*cols))
 
 
 def compaction_stats(readings: DataFrame) -> DataFrame:

@@ -111,6 +111,11 @@ def shared_bounds(base: DataFrame, key: Sequence[str] = ("machine",), time: str
         _SHARED.remove(entry)
 
 
+def auto_bounds(df: DataFrame, key: Sequence[str], time: str, chunk_rows: int | None = None):
+    """The cut a series over ``key`` and ``time`` would use (``None``: no key is cut)."""
+    return _auto_bounds(df, list(key), time, chunk_rows)
+
+
 def _auto_bounds(df: DataFrame, key: list[str], time: str, chunk_rows: int | None):
     for entry in reversed(_SHARED):
         if entry.key == key and entry.time == time and chunk_rows is None:

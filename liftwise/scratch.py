@@ -31,6 +31,10 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder."""
         sc = self.spark.sparkContext
         path = sc._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)

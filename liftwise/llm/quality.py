@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-WINDOW = 8
+WINDOW = 8  # a power of two
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -42,10 +42,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_words": F.transform("_words", lambda w: F.xxhash64(w)),
     }).drop("_lines")
-    n_windows = F.size("_words") - (WINDOW - 1)
-    out = out.withColumn("_windows", F.when(n_windows > 1, F.transform(
-        F.slice("_words", F.lit(1), F.greatest(n_windows, F.lit(0))),
-        lambda _, i: F.xxhash64(F.slice("_words", i + 1, F.lit(WINDOW)))))).drop("_words")
+    # Hashes of 2, 4 and then 8 words in a row, each from two of the hashes before.
+    reach = 1
+    while reach < WINDOW:
+        out = out.withColumn("_words", F.transform(
+            "_words", lambda h, i: F.xxhash64(h, F.get(F.col("_words"), i + reach))))
+        reach *= 2
+    out = out.withColumn("_windows", F.when(F.col("n_words") > WINDOW, F.slice(
+        "_words", F.lit(1), (F.col("n_words") - (WINDOW - 1)).cast("int")))).drop("_words")
     return _add_repeats(out)
 
 
@@ -82,10 +86,10 @@ def host_rates(failures: DataFrame, host: str = "source") -> DataFrame:
     ``failures`` has a boolean ``failed`` and the host column. The prior's mean
     is the mean host rate and its strength follows from the spread between
     hosts (method of moments), so a host with few documents stays near the
-    corpus and a large one keeps its own rate. Returns the host column and
+    corpus and a large one keeps its own rate. Returns ``host`` and
     ``host_rate``; documents without a host count as one host, null.
     """
-    hosts = failures.groupBy(host).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("failed").cast("long")).alias("_bad"))
+    hosts = failures.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("failed").cast("long")).alias("_bad"))
     rate = F.col("_bad") / F.col("_n")
     mean, spread, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("_n"))).first()
     mean = mean or 0.0
@@ -93,7 +97,7 @@ def host_rates(failures: DataFrame, host: str = "source") -> DataFrame:
     # True rates differ by what sampling noise doesn't explain.
     between = max((spread or 0.0) - within * (noise or 0.0), within / 1000, 1e-9)
     strength = max(within / between - 1, 1.0)
-    return hosts.select(host, ((F.col("_bad") + mean * strength) / (F.col("_n") + strength)).alias("host_rate"))
+    return hosts.select("host", ((F.col("_bad") + mean * strength) / (F.col("_n") + strength)).alias("host_rate"))
 
 
 def judge(measured: DataFrame, host: str = "source", tolerated: float = 0.02, hopeless: float = 0.5) -> DataFrame:
@@ -106,8 +110,7 @@ def judge(measured: DataFrame, host: str = "source", tolerated: float = 0.02, ho
     """
     rows = (measured.drop("base_failed", "host_rate", "kept")
             .withColumns({"base_failed": base_failed(), "_style": style_failed()}).checkpoint())
-    rates = host_rates(rows.select(host, (F.col("base_failed") | F.col("_style")).alias("failed")), host)
-    rates = rates.select(F.col(host).alias("_host"), "host_rate")
-    out = rows.join(rates, rows[host].eqNullSafe(rates["_host"])).drop("_host")
+    rates = host_rates(rows.withColumn("failed", F.col("base_failed") | F.col("_style")), host).toDF("_host", "host_rate")
+    out = rows.join(rates, F.col(host).eqNullSafe(F.col("_host"))).drop("_host")
     kept = ~F.col("base_failed") & (F.col("host_rate") < hopeless) & ~(F.col("_style") & (F.col("host_rate") > tolerated))
     return out.withColumn("kept", kept).drop("_style")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwise.llm import overlap, packing, quality, sharding, urls, wavelet
+from liftwise.llm import attribution, leaks, overlap, packing, passages, quality, sharding, urls, wavelet
 from liftwise.llm.tokens import tokenizer_path
 
 from liftwise.scratch import Scratch
@@ -64,3 +64,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-copies: at least 90% of all three-word shingles in common."""
     return overlap.near_copies(_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat an earlier document's, with the document that has them first."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, even with some words changed."""
+    return leaks.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each line of each document takes."""
+    return attribution.section_tokens(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))

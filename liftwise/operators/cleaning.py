@@ -74,8 +74,8 @@ def scale_bounds(usable: DataFrame, source_min: float | None = None,
 
 def scaled_height(lo: float, hi: float):
     h = clean_double("height")
-    unit = F.least(F.greatest((h - F.col("_a")) / (F.col("_b") - F.col("_a")), F.lit(0.0)), F.lit(1.0))
-    return unit * F.lit(hi - lo) + F.lit(lo)
+    share = F.try_divide(h - F.col("_a"), F.col("_b") - F.col("_a"))  # null for a sensor that never moves
+    return F.when(share.isNotNull(), F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * F.lit(hi - lo) + F.lit(lo))
 
 
 def clean_height(stage: DataFrame, mode: str = "scale", min_height: float = MIN_HEIGHT,
@@ -95,8 +95,8 @@ def clean_height(stage: DataFrame, mode: str = "scale", min_height: float = MIN_
     if mode == "drop":
         inside = (h >= F.lit(min_height)) & (h <= F.lit(max_height))
         if check:
-            emptied = (usable.groupBy("machine").agg(F.max(inside).alias("_any"))
-                       .where(~F.col("_any")).limit(5).collect())
+            left = usable.where(inside).select("machine").distinct()
+            emptied = stage.select("machine").distinct().join(left, "machine", "left_anti").limit(5).collect()
             if emptied:
                 names = ", ".join(repr(r["machine"]) for r in emptied)
                 raise ValueError(f"no height within range left for: {names}")

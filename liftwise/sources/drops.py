@@ -11,28 +11,43 @@ single window is cheap; the raw lines are only ever joined to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftwise.session import attach
+from liftwise.session import attach, ensure_checkpoint_dir
 from liftwise.sources.raw import TELEMETRY_COLUMNS, lines_to_telemetry, reject_reason, strip_cr
 
 
+def _steps_up(drops: DataFrame) -> Iterator[DataFrame]:
+    """``drop_id, up, steps``: each drop's ancestor 1, 2, 4, ... steps up, until all chains have ended.
+
+    Where a chain ends earlier, ``up`` is null and ``steps`` is the drop's depth.
+    Doubling the distance takes ten small joins for a thousand drops in a row.
+    """
+    ensure_checkpoint_dir(drops.sparkSession)
+    ids = drops.select(F.col("drop_id").alias("up")).distinct().withColumn("_known", F.lit(1))
+    now = drops.select("drop_id", F.col("parent_id").alias("up")).join(ids, "up", "left").select(
+        "drop_id", F.when(F.col("_known") == 1, F.col("up")).alias("up"))
+    now = now.withColumn("steps", F.when(F.col("up").isNull(), 0).otherwise(1)).checkpoint()
+    yield now
+    left = now.count().bit_length() + 1
+    while not now.where("up IS NOT NULL").isEmpty():
+        if not left:
+            raise ValueError("the drops' parent chain runs in a circle")
+        above = now.select(F.col("drop_id").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_more"))
+        now = now.join(above, "up", "left").select(
+            "drop_id", F.col("_up").alias("up"), (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps")).checkpoint()
+        left -= 1
+        yield now
+
+
 def drop_order(drops: DataFrame) -> DataFrame:
     """``drop_id, committed_at, branch, parent_id, depth, pos``: ``pos`` numbers the
     drops from 1 in commit order (time, then depth in the parent chain)."""
-    spark = drops.sparkSession
-    drops.select("drop_id", "parent_id").createOrReplaceTempView("_liftwise_drop_edges")
-    depth = spark.sql("""
-        WITH RECURSIVE chain (drop_id, depth) AS (
-          SELECT drop_id, 0 FROM _liftwise_drop_edges
-          WHERE parent_id IS NULL
-             OR parent_id NOT IN (SELECT drop_id FROM _liftwise_drop_edges)
-          UNION ALL
-          SELECT e.drop_id, c.depth + 1
-          FROM _liftwise_drop_edges e JOIN chain c ON e.parent_id = c.drop_id
-        )
-        SELECT drop_id, max(depth) AS depth FROM chain GROUP BY drop_id""")
+    *_, ends = _steps_up(drops)
+    depth = ends.groupBy("drop_id").agg(F.max("steps").alias("depth"))
     w = Window.orderBy("committed_at", "depth", "drop_id")
     return (drops.join(depth, "drop_id", "left")
             .withColumn("pos", F.row_number().over(w).cast("bigint"))
@@ -54,16 +69,12 @@ def resolve_version(drops: DataFrame, version: str) -> str:
 
 def ancestors(drops: DataFrame, drop_id: str) -> DataFrame:
     """``drop_id``s of the given drop and all its ancestors along ``parent_id``."""
-    spark = drops.sparkSession
-    drops.select("drop_id", "parent_id").createOrReplaceTempView("_liftwise_drop_edges")
-    return spark.sql("""
-        WITH RECURSIVE up (drop_id, parent_id) AS (
-          SELECT drop_id, parent_id FROM _liftwise_drop_edges WHERE drop_id = :start
-          UNION ALL
-          SELECT e.drop_id, e.parent_id FROM _liftwise_drop_edges e JOIN up u
-            ON e.drop_id = u.parent_id
-        )
-        SELECT DISTINCT drop_id FROM up""", args={"start": drop_id})
+    found = drops.where(F.col("drop_id") == drop_id).select("drop_id").distinct()
+    for above in _steps_up(drops):
+        # All ancestors within 2**k - 1 steps, and those as far above them again.
+        further = found.join(above, "drop_id").where("up IS NOT NULL").select(F.col("up").alias("drop_id"))
+        found = found.union(further).distinct().checkpoint()
+    return found
 
 
 def file_copies(raw_lines: DataFrame, drops: DataFrame) -> DataFrame:

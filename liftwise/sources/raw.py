@@ -24,7 +24,7 @@ TELEMETRY_COLUMNS = ["machine", "seq", "fffid", "height", "load", "on_duty", "ts
 def strip_cr(line: str | Column) -> Column:
     """The line without one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _fields(text: Column) -> Column:

@@ -110,7 +110,9 @@ def write_report(df: DataFrame, location: str) -> str:
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             out = out.withColumn(f.name, F.to_json(f.name))
     target = f"{location.rstrip('/')}/v={new_version()}"
-    out.write.option("header", True).option("escape", '"').csv(target)
+    # The writer trims values unless told otherwise.
+    (out.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(target))
     return target
 
 

@@ -16,6 +16,8 @@ restart resumes after the last finished drop and processes none twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,15 @@ STAGE_COLUMNS = ["machine", "version", "vehicle_type", *TELEMETRY_COLUMNS[1:]]
 
 
 class IncrementalRefresh:
-    """Keeps the labelled stage equal to a batch run over the newest file copies."""
+    """Keeps the labelled stage equal to a batch run over the newest file copies.
+
+    ``drops`` is the commit log, or a function that reads it. A long-running
+    refresh needs the function, since it is called for every batch and so knows
+    drops that were committed after the start. Lines of a drop that the log
+    does not have are an error, and the batch is tried again on restart.
+    """
 
-    def __init__(self, root: str, drops: DataFrame):
+    def __init__(self, root: str, drops: DataFrame | Callable[[], DataFrame]):
         self.root = root.rstrip("/")
         self.drops = drops
 
@@ -49,7 +57,11 @@ class IncrementalRefresh:
             # Lines read from files: number them in file order within the batch.
             batch = batch.withColumn("line_no", F.col("_block") * F.lit(1 << 22) + (
                 F.monotonically_increasing_id() % F.lit(1 << 33))).drop("_block")
-        order = drop_log.drop_order(self.drops).select("drop_id", "pos")
+        drops = self.drops() if callable(self.drops) else self.drops
+        order = drop_log.drop_order(drops).select("drop_id", "pos")
+        unknown = batch.select("drop_id").distinct().join(order, "drop_id", "left_anti").limit(5).collect()
+        if unknown:
+            raise ValueError(f"drops missing from the commit log: {', '.join(str(r.drop_id) for r in unknown)}")
         lines = attach(batch.where(F.col("file_name").endswith(".csv")), order, ["drop_id"], "inner")
         # Newest copy of every file inside this batch (a batch may hold several drops).
         newest = lines.groupBy("file_name").agg(F.max("pos").alias("pos"))

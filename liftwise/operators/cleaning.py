@@ -144,7 +144,7 @@ def height_timeline(stage: DataFrame, min_height: float = MIN_HEIGHT,
     s = scan_series(timed, flags={"one": lambda cur, prev, has_prev: F.lit(True)})
     s = attach(s, bounds, ["machine"], "left")
     share = F.try_divide(F.col("height") - F.col("_a"), F.col("_b") - F.col("_a"))
-    unit = F.when(share.isNotNull(), F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+    unit = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
     return s.select("machine", "seq", F.col("one_count").cast("bigint").alias("pos"),
                     ms_to_ts("ts_ms").alias("ts"), "height",
                     (unit * F.lit(max_height - min_height) + F.lit(min_height)).alias("cleaned_height"))

@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,29 +87,30 @@ def chunk_bounds(df: DataFrame, key: Sequence[str], time: str,
 
 
 class _Shared:
-    def __init__(self, base: DataFrame, key: Sequence[str], time: str):
+    def __init__(self, base: Callable[[], DataFrame], key: Sequence[str], time: str):
         self.base, self.key, self.time = base, list(key), time
         self.done, self.value = False, None
 
 
-_SHARED: list[_Shared] = []
+# Cuts of the running query. Queries in other threads have their own.
+_SHARED: ContextVar[tuple[_Shared, ...]] = ContextVar("shared cuts", default=())
 
 
 @contextmanager
-def shared_bounds(base: DataFrame, key: Sequence[str] = ("machine",), time: str = "ts_ms"):
+def shared_bounds(base: Callable[[], DataFrame], key: Sequence[str] = ("machine",), time: str = "ts_ms"):
     """Within the block, series over ``key`` and ``time`` reuse one cut computed from ``base``.
 
     Valid for any table whose rows per key are a subset of ``base``'s (filters,
     compaction, cleaning): a subset never puts more rows in a slice than its
-    base. The cut is computed once, on first use, from the base table alone,
+    base. ``base`` opens the table. The cut is computed once, on first use, from it alone,
     instead of from each derived table's whole lineage.
     """
     entry = _Shared(base, key, time)
-    _SHARED.append(entry)
+    before = _SHARED.set((*_SHARED.get(), entry))
     try:
         yield entry
     finally:
-        _SHARED.remove(entry)
+        _SHARED.reset(before)
 
 
 def auto_bounds(df: DataFrame, key: Sequence[str], time: str, chunk_rows: int | None = None):
@@ -117,10 +119,10 @@ def auto_bounds(df: DataFrame, key: Sequence[str], time: str, chunk_rows: int |
 
 
 def _auto_bounds(df: DataFrame, key: list[str], time: str, chunk_rows: int | None):
-    for entry in reversed(_SHARED):
+    for entry in reversed(_SHARED.get()):
         if entry.key == key and entry.time == time and chunk_rows is None:
             if not entry.done:
-                entry.value, entry.done = chunk_bounds(entry.base, key, time), True
+                entry.value, entry.done = chunk_bounds(entry.base(), key, time), True
             return entry.value
     return chunk_bounds(df, key, time, chunk_rows)
 

@@ -123,7 +123,9 @@ def dataset_manifest(raw_lines: DataFrame, drops: DataFrame, version: str,
     lines, drop_id = drop_log.snapshot_lines(raw_lines, drops, version)
     rows = raw.lines_to_telemetry(lines).select(*raw.TELEMETRY_COLUMNS)
     labelled = compaction.labelled_stage(rows)
-    raw_m = rows.agg(F.count_distinct("machine").alias("files"), F.count(F.lit(1)).alias("row_count"))
+    # A file of blank lines is still a file.
+    raw_m = lines.agg(F.count_distinct("file_name").alias("files"),
+                      F.count_if(raw.strip_cr("line") != "").alias("row_count"))
     forklift = F.col("vehicle_type") == "forklift"
     usable = forklift & F.col("ts_ms").isNotNull() & F.col("height").isNotNull() & ~F.isnan("height")
     lab_m = labelled.agg(

@@ -30,8 +30,8 @@ def _query(fn):
     """Run a query with one chunk cut per base table, shared by all its series steps."""
     @functools.wraps(fn)
     def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
-        with series.shared_bounds(table(spark, data_dir, "readings")), \
-                series.shared_bounds(table(spark, data_dir, "carrying_samples"), ("source_file",)):
+        with series.shared_bounds(lambda: table(spark, data_dir, "readings")), \
+                series.shared_bounds(lambda: table(spark, data_dir, "carrying_samples"), ("source_file",)):
             return fn(spark, data_dir, *args, **kwargs)
     return run
 
@@ -424,6 +424,7 @@ def approx_run_duration_quantiles(spark, data_dir):
 
 
 # --- raw files and drops ------------------------------------------------------------
+# Their series are cut by the raw lines' own sizes, not by those of ``readings``.
 
 def _raw(spark, data_dir):
     return table(spark, data_dir, "raw_lines")
@@ -433,50 +434,41 @@ def _drops(spark, data_dir):
     return table(spark, data_dir, "drops")
 
 
-@_query
 def coerce_telemetry(spark, data_dir):
     return raw.coerce_telemetry(_raw(spark, data_dir))
 
 
-@_query
 def reject_raw_lines(spark, data_dir):
     return raw.reject_raw_lines(_raw(spark, data_dir))
 
 
-@_query
 def read_raw(spark, data_dir, version: str = DEFAULT_VERSION):
     drop_id = drop_log.resolve_version(_drops(spark, data_dir), version)
     return raw.read_raw(_raw(spark, data_dir), drop_id)
 
 
-@_query
 def latest_raw_files(spark, data_dir):
     return drop_log.latest_raw_files(_raw(spark, data_dir), _drops(spark, data_dir))
 
 
-@_query
 def drop_file_changes(spark, data_dir):
     return drop_log.drop_file_changes(_raw(spark, data_dir), _drops(spark, data_dir))
 
 
-@_query
 def drop_ingest_summary(spark, data_dir):
     return drop_log.drop_ingest_summary(_raw(spark, data_dir), _drops(spark, data_dir))
 
 
-@_query
 def read_snapshot(spark, data_dir, version: str = DEFAULT_VERSION):
     return drop_log.read_snapshot(_raw(spark, data_dir), _drops(spark, data_dir), version)
 
 
-@_query
 def assign_headers_job(spark, data_dir, version: str = DEFAULT_VERSION):
     drop_id = drop_log.resolve_version(_drops(spark, data_dir), version)
     res = jobs.assign_headers_job(_raw(spark, data_dir), drop_id, jobs.workspace(spark, "assign_headers"))
     return res.frame.select("machine", "vehicle_type", *raw.TELEMETRY_COLUMNS[1:])
 
 
-@_query
 def dataset_manifest(spark, data_dir, version: str = DEFAULT_VERSION):
     out = jobs.dataset_manifest(_raw(spark, data_dir), _drops(spark, data_dir), version)
     return out.select("stage", "files", "row_count", "version")
@@ -554,7 +546,6 @@ def model_report(spark, data_dir):
     return model.model_report(trained, metrics, jobs.workspace(spark, "model_report"), version)
 
 
-@_query
 def end_to_end_training(spark, data_dir, version: str = DEFAULT_VERSION):
     from liftwise.plans.training import run_training
     return run_training(_raw(spark, data_dir), _drops(spark, data_dir), version,

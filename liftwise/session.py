@@ -89,20 +89,12 @@ def _tables_dir(spark: SparkSession) -> str:
     root = ensure_checkpoint_dir(spark).rstrip("/")
     if root not in _TABLES_DIR:
         _TABLES_DIR[root] = f"{root}/liftwise-tables/{uuid.uuid4().hex}"
-        atexit.register(_remove_tables, spark, _TABLES_DIR[root])
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_TABLES_DIR[root])
+        # Taken now, since a stopped session can't look it up any more.
+        atexit.register(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete, path, True)
     return _TABLES_DIR[root]
 
 
-def _remove_tables(spark: SparkSession, folder: str) -> None:
-    """Remove the intermediate tables this process wrote (and nothing else)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    except Exception:
-        pass
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 

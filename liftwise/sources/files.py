@@ -27,23 +27,24 @@ def read_stage_files(spark: SparkSession, folder: str, pattern: str = "*_forklif
                      required: tuple[str, ...] = ("Timestamp", "Load")) -> DataFrame:
     """Rows of every matching stage file, typed, with ``source_file``, ``machine`` and ``seq``.
 
-    Each file's header line becomes an array of column names, joined to that
-    file's data lines (a per-file side table, size-checked before any
-    broadcast), and every field is picked by its position in its own file's
-    header. No file list ever passes through the driver. No matching file, or
+    Each file's first line that isn't blank is its header. It becomes an array
+    of column names, joined to that file's data lines (a per-file side table,
+    size-checked before any broadcast), and every field is picked by its
+    position in its own file's header. No file list ever passes through the driver. No matching file, or
     a file lacking a required column, is an error. Lines keep their file order
     in ``seq`` (split offset plus position; increasing, not dense).
     ``machine`` is the file name without ``_forklift``/``_truck`` and what
     follows.
     """
     text = (spark.read.option("pathGlobFilter", pattern).text(folder)
-            .select(F.regexp_replace("value", "\r$", "").alias("line"),
+            .select(F.regexp_replace("value", r"\r\z", "").alias("line"),
                     F.col("_metadata.file_path").alias("_path"),
                     (F.col("_metadata.file_block_start") * F.lit(1 << 22)
                      + (F.monotonically_increasing_id() % F.lit(1 << 33))).alias("seq")))
-    is_header = F.col("line").contains("Timestamp")
-    headers = text.where(is_header).groupBy("_path").agg(
-        F.transform(F.split(F.first("line"), ","), lambda x: F.trim(x)).alias("_names"))
+    text = text.where(F.col("line") != "")
+    headers = text.groupBy("_path").agg(F.min(F.struct("seq", "line")).alias("_first")).select(
+        "_path", F.col("_first.seq").alias("_header"),
+        F.transform(F.split("_first.line", ","), lambda x: F.trim(x)).alias("_names"))
     headers = materialize(headers)
     if headers.isEmpty():
         raise ValueError(f"no stage file matching {pattern} in {folder}")
@@ -51,8 +52,7 @@ def read_stage_files(spark: SparkSession, folder: str, pattern: str = "*_forklif
         bad = headers.where(~F.array_contains("_names", c)).select("_path").limit(3).collect()
         if bad:
             raise ValueError(f"stage files lack required column {c}: {[r['_path'] for r in bad]}")
-    lines = attach(text.where(~is_header & (F.col("line") != "")), headers, ["_path"], "inner",
-                   materialized=True)
+    lines = attach(text, headers, ["_path"], "inner", materialized=True).where(F.col("seq") > F.col("_header"))
     fields = F.split(F.col("line"), ",", -1)
 
     def field(name: str):

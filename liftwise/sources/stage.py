@@ -74,8 +74,8 @@ def write_stage(df: DataFrame, location: str, input_location: str | None = None,
     """Write a stage split by vehicle class and machine as a new version; return its folder.
 
     Writing to the input's own location is an error unless ``allow_same``.
-    Rows are clustered by machine before the write so each machine's files
-    come from few tasks.
+    Tasks take ranges of machine and time, so a machine with few rows makes one
+    file, a large one is shared by many tasks, and each file is in time order.
     """
     spark = df.sparkSession
     if input_location is not None and not allow_same:
@@ -83,7 +83,14 @@ def write_stage(df: DataFrame, location: str, input_location: str | None = None,
             raise ValueError(f"refusing to write the stage over its input {location}; "
                              "pass allow_same=True to replace it")
     target = f"{location.rstrip('/')}/v={new_version()}"
-    writer = df.repartition(*partition_by).write.partitionBy(*partition_by)
+    # The writer sorts once more, and mixes up the times, unless it sees its rows ordered by
+    # these columns. So they must not be nullable (nulls get the folder name that Spark gives
+    # them), nor constant (hence the empty piece of another column).
+    nothing = F.left(F.coalesce(F.col(partition_by[-1]).cast("string"), F.lit("")), F.lit(0))
+    named = df.withColumns({c: F.concat(F.coalesce(c, F.lit("__HIVE_DEFAULT_PARTITION__")), nothing)
+                            for c in partition_by})
+    order = [*partition_by, *(F.asc_nulls_last(c) for c in ("ts_ms", "seq") if c in df.columns)]
+    writer = named.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*partition_by)
     if fmt == "csv":
         writer.option("header", True).csv(target)
     else:

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.llm.words import mix, slices, word_hashes
+from liftwise.llm.words import mix, shared_run, slices, word_hashes
 
 # Word positions that count (1) and that may differ (0).
 MASKS = ["1101011011", "1110010111", "1011101101"]
 BITMAP_BITS = 1 << 26  # 8 MB, whatever the size of the benchmark
-SHARE = 5  # one changed word costs as much as this many equal ones, less one, gain
+SHARE = 5  # of so many words, one may be changed
 
 
 def masks_for(length: int) -> set[str]:
@@ -87,25 +87,14 @@ def _hits(docs: DataFrame, masks: list[str], bitmap: np.ndarray) -> DataFrame:
     return own.mapInArrow(look, "seed long, doc_id long, at long")
 
 
-def best_run(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, length and equal words of the run that gains most: 1 an equal word, -4 another one.
-
-    A run that gains anything has over 80% equal words.
-    """
-    total = np.concatenate(([0], np.cumsum(np.where(same, 1, 1 - SHARE))))
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    start = int(total[:end + 1].argmin())
-    return start, end - start, int(same[start:end].sum())
-
-
 def leaks(docs: DataFrame, items: DataFrame, least: int = 13) -> DataFrame:
     """Find passages of ``items`` (item_id, text) in ``docs`` (doc_id, text).
 
     Returns ``doc_id, item_id, start, n_words, n_same`` for each document and
     item that share a run of at least ``least`` words, or the whole of a
-    shorter item, with at least 80% of them equal. Of several runs the one with
-    most equal words is given; ``start`` counts words from 0.
+    shorter item, with at least 80% of them equal. A run starts and ends with an
+    equal word. Of several runs the one with most equal words is given;
+    ``start`` counts words from 0.
 
     Upper and lower case of A-Z are the same. Items without words match
     nothing. Rows without an id are left out, since a result could not name
@@ -127,9 +116,10 @@ def leaks(docs: DataFrame, items: DataFrame, least: int = 13) -> DataFrame:
                 text, part = words[bounds[i]:bounds[i + 1]], items[edges[i]:edges[i + 1]]
                 for shift in shifts:
                     a, b = max(shift, 0), min(shift + len(part), len(text))
-                    start, length, same = best_run(text[a:b] == part[a - shift:b - shift])
-                    if length and length >= min(least, len(part) * 4 // 5):
-                        rows.append((doc, item, a + start, length, same))
+                    same = text[a:b] == part[a - shift:b - shift]
+                    start, end = shared_run(same, min(least, len(part) * (SHARE - 1) // SHARE), 1, SHARE - 1)
+                    if end:
+                        rows.append((doc, item, a + start, end - start, int(same[start:end].sum())))
             names = ["doc_id", "item_id", "start", "n_words", "n_same"]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(5)], names=names)
 

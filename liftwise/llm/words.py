@@ -115,3 +115,21 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * _BASE + words[k:k + n]
     return mix(total)
+
+
+def shared_run(same: np.ndarray, least: int, gain: int, loss: int) -> tuple[int, int]:
+    """Start and end of the run with most places in ``same``; 0, 0 if there is none.
+
+    A run has ``least`` places or more, starts and ends with one in ``same``,
+    and those in it count for at least as much (``gain`` each) as the others
+    (``loss`` each).
+    """
+    total = np.concatenate(([0], np.cumsum(np.where(same, gain, -loss))))
+    ends = np.flatnonzero(same) + 1
+    if not len(ends):
+        return 0, 0
+    lowest = np.minimum.accumulate(total[ends - 1])
+    first = np.searchsorted(-lowest, -total[ends])  # the furthest start that an end can afford
+    count = np.where(ends - ends[first] + 1 >= least, np.arange(len(ends)) - first + 1, 0)
+    best = int(count.argmax())
+    return (int(ends[first[best]] - 1), int(ends[best])) if count[best] else (0, 0)

@@ -13,6 +13,7 @@ import corpus_pipeline
 from liftwise.llm import attribution, fixity, leaks, overlap, packing, passages, quality, sharding, urls, wavelet
 from liftwise.llm.components import components
 from liftwise.llm.tokens import tokenizer_path
+from liftwise.llm.words import shared_run
 
 RANKS, WORDS = tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("word_bpe_49k.json")
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
@@ -129,6 +130,30 @@ def test_leaks_survive_changed_words(spark, documents):
     assert found == {(i, i) for i in range(6)}
 
 
+def test_leaks_count_words_beyond_a_changed_one(spark, documents):
+    changed = {0: (17, [12]), 1: (16, [5, 11]), 2: (20, [10, 16]), 3: (30, [11, 12, 13, 14])}  # words of an item, and which differ
+    items = spark.createDataFrame([(i, prose(200 + i, n)) for i, (n, _) in changed.items()], "item_id long, text string")
+    texts = []
+    for i, (n, places) in changed.items():
+        words = prose(200 + i, n).split()
+        for k in places:
+            words[k] = "other"
+        texts.append(f"{prose(300 + i, 40)} {' '.join(words)} {prose(400 + i, 40)}")
+    found = {(r.doc_id, r.item_id, r.start, r.n_words, r.n_same) for r in leaks.leaks(documents(texts), items).collect()}
+    assert found == {(i, i, 40, n, n - len(places)) for i, (n, places) in changed.items()}
+
+
+def test_shared_run_equals_brute_force():
+    lot = np.random.default_rng(3)
+    for _ in range(300):
+        same = lot.random(lot.integers(0, 40)) < 0.75
+        runs = [int(same[a:b].sum()) for a in range(len(same)) for b in range(a + 8, len(same) + 1)
+                if same[a] and same[b - 1] and 5 * same[a:b].sum() >= 4 * (b - a)]
+        start, end = shared_run(same, 8, 1, 4)
+        assert same[start:end].sum() == max(runs, default=0)
+        assert not end or (end - start >= 8 and same[start] and same[end - 1] and 5 * same[start:end].sum() >= 4 * (end - start))
+
+
 def test_shared_passages_are_removed_once(documents):
     docs = documents(ODD)
     found = passages.repeated_passages(docs)

@@ -165,6 +165,31 @@ def test_shared_passages_are_removed_once(documents):
     assert left[15] == ODD[15] and 7 not in left or len(left[7]) < 250
 
 
+def test_repeated_passages_go_whole_and_with_changed_words(documents):
+    lot, texts, spans = random.Random(8), [], {}
+    for i in range(120):
+        n = lot.choice([25, 30, 51, 60, 100])
+        passage = prose(1000 + i, n).split()
+        before = lot.randrange(40)
+        texts.append(f"{prose(2000 + i, 30)} {' '.join(passage)} {prose(3000 + i, 30)}")
+        for k in lot.sample(range(10, n - 10), {51: 1, 60: 1, 100: 2}.get(n, 0)):
+            passage[k] = "changed"
+        spans[120 + i] = (before, n, i)
+        texts.append((f"{prose(4000 + i, before)} {' '.join(passage)} {prose(5000 + i, 30)}").strip())
+    texts = texts[::2] + texts[1::2]
+    found = {r.doc_id: (r.start, r.n_words, r.first_doc_id) for r in passages.repeated_passages(documents(texts)).collect()}
+    shared = {}  # a neighbouring word can be equal by chance
+    for doc, (start, n, first) in spans.items():
+        mine, other = texts[doc].split(), texts[first].split()
+        end, a, b = start + n, start, 30
+        while a and mine[a - 1] == other[b - 1]:
+            a, b = a - 1, b - 1
+        while end < len(mine) and mine[end] == other[30 + end - start]:
+            end += 1
+        shared[doc] = (a, end - a, first)
+    assert found == shared
+
+
 def test_section_counts_add_up(documents):
     whole = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     rows = attribution.section_tokens(documents(ODD), RANKS).collect()

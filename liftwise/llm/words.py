@@ -117,6 +117,12 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of ``values``, given where they start and end."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _power(_BASE, len(values)))))
+    return mix((total[ends] - total[starts]) * _power(_INVERSE, len(values))[starts] + (ends - starts).astype(np.uint64))
+
+
 def shared_run(same: np.ndarray, least: int, gain: int, loss: int) -> tuple[int, int]:
     """Start and end of the run with most places in ``same``; 0, 0 if there is none.
 

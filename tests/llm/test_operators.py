@@ -190,6 +190,13 @@ def test_repeated_passages_go_whole_and_with_changed_words(documents):
     assert found == shared
 
 
+@pytest.mark.parametrize("n", [3, 10, 30])
+def test_a_line_repeated_in_one_document_goes(documents, n):
+    docs = documents([f"{prose(1, 40)}\n" + f"{prose(2, n)}\n" * 40 + prose(3, 40)])
+    left = passages.without_passages(docs, passages.repeated_passages(docs)).first().text.split()
+    assert left[:40 + n] == docs.first().text.split()[:40 + n] and left[-40:] == prose(3, 40).split() and len(left) < 80 + 2 * 25 + n
+
+
 def test_section_counts_add_up(documents):
     whole = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     rows = attribution.section_tokens(documents(ODD), RANKS).collect()

@@ -22,9 +22,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
+    """The document with the smallest id of each group of near-copies, once if its row is repeated."""
     copies = overlap.near_copies(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

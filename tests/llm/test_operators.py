@@ -197,6 +197,12 @@ def test_a_line_repeated_in_one_document_goes(documents, n):
     assert left[:40 + n] == docs.first().text.split()[:40 + n] and left[-40:] == prose(3, 40).split() and len(left) < 80 + 2 * 25 + n
 
 
+def test_a_repeated_row_stays_once(spark, documents):
+    docs = documents([prose(1, 60), prose(2, 60), prose(1, 60)])
+    left = corpus_pipeline.one_of_each(spark, docs.unionByName(docs), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1]
+
+
 def test_section_counts_add_up(documents):
     whole = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     rows = attribution.section_tokens(documents(ODD), RANKS).collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwise.llm import attribution, leaks, overlap, packing, passages, quality, sharding, urls, wavelet
+from liftwise.llm import alignment, attribution, leaks, overlap, packing, passages, quality, sharding, urls, wavelet
 from liftwise.llm.tokens import tokenizer_path
 
 from liftwise.scratch import Scratch
@@ -79,3 +79,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each line of each document takes."""
     return attribution.section_tokens(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are."""
+    with Scratch(spark) as scratch:
+        aligned = alignment.align(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"),
+                                  tokenizer_path("piece_bpe_32k.model"))
+        digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+        aligned = scratch.table(aligned.withColumn("groups_sha256", digest).drop("groups")
+                                .withColumn("row", F.monotonically_increasing_id()))
+        agreement = alignment.agreement(aligned, scratch.table(alignment.link_counts(aligned)))
+        return (aligned.drop("links").join(agreement, "row")
+                .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256").checkpoint())

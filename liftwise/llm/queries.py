@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwise.llm import alignment, attribution, leaks, overlap, packing, passages, quality, sharding, urls, wavelet
+from liftwise.llm import (alignment, attribution, leaks, overlap, packing, passages, quality, sharding, sketches, urls,
+                          wavelet)
 from liftwise.llm.tokens import tokenizer_path
 
 from liftwise.scratch import Scratch
@@ -92,3 +93,8 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         agreement = alignment.agreement(aligned, scratch.table(alignment.link_counts(aligned)))
         return (aligned.drop("links").join(agreement, "row")
                 .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256").checkpoint())
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how near it stays to an edited text and to the next document's."""
+    return sketches.compare_with_next(_table(spark, data_dir, "documents"))

@@ -26,6 +26,7 @@ from liftwise.llm.tokens import byte_encoder
 from liftwise.llm.words import slices
 from liftwise.session import attach
 
+AT_ONCE = 1 << 17  # bytes of text that are aligned together
 LINKS = "array<struct<a:int,b:int,times:int>>"
 SCHEMA = f"doc_id long, n_a long, n_b long, n_groups long, groups string, links {LINKS}"
 
@@ -114,7 +115,7 @@ def align(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = byte_encoder(ranks), piece_encoder(pieces)
         size = max(len(one.widths), len(two.widths))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=AT_ONCE):
             texts = batch["text"].fill_null("").to_pylist()
             b = [ids if text else ids[:0] for text, ids in zip(texts, two.ids(texts))]
             a = [one.coder.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64) if len(ids) else ids

@@ -47,11 +47,11 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return _powers[int(base)][:n]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``limit`` bytes of text, or one longer text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(size, dtype=np.int64) // limit
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
         for a, b in zip(edges[:-1], edges[1:]):
             if b > a:

@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder of tables.
 
 Each function takes a session and the folder holding the tables
-(``readings``, ``raw_lines``, ``drops``, ``carrying_samples`` as Parquet) and
-returns the query's DataFrame, with the library's default parameters. They
+(``readings``, ``raw_lines``, ``drops``, ``carrying_samples``, ``stage_files`` and
+``machine_sites`` as Parquet) and returns the query's DataFrame, with the library's default parameters. They
 are the entry points a scheduler or a notebook calls; the work itself lives
 in ``liftwise.operators``, ``liftwise.sources`` and ``liftwise.plans``.
 """
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from liftwise.functions.numeric import gt
 from liftwise.functions.text import fixed, join_texts, percent
 from liftwise.operators import (anomalies, approx, calendar, carrying, cleaning, compaction,
-                                health, quality, ranking, safety, series)
-from liftwise.plans import jobs
+                                health, quality, ranking, safety, series, sites)
+from liftwise.plans import jobs, versions
 from liftwise.sources import drops as drop_log
-from liftwise.sources import raw, stage
+from liftwise.sources import files, raw, stage
 
 # Version read by the queries that take one: the head of the main branch.
 DEFAULT_VERSION = "main"
@@ -316,6 +316,11 @@ def fleet_daily_utilization(spark, data_dir):
     return calendar.fleet_daily_utilization(_readings(spark, data_dir))
 
 
+@_query
+def peak_concurrent_loads(spark, data_dir):
+    return sites.peak_concurrent_loads(_readings(spark, data_dir), table(spark, data_dir, "machine_sites"))
+
+
 def _samples(spark, data_dir):
     return table(spark, data_dir, "carrying_samples")
 
@@ -463,6 +468,14 @@ def read_snapshot(spark, data_dir, version: str = DEFAULT_VERSION):
     return drop_log.read_snapshot(_raw(spark, data_dir), _drops(spark, data_dir), version)
 
 
+def read_stage_files(spark, data_dir):
+    return files.forklift_readings(table(spark, data_dir, "stage_files"))
+
+
+def compare_versions(spark, data_dir, after: str = DEFAULT_VERSION, before: str | None = None):
+    return versions.compare_versions(_raw(spark, data_dir), _drops(spark, data_dir), after, before)
+
+
 def assign_headers_job(spark, data_dir, version: str = DEFAULT_VERSION):
     drop_id = drop_log.resolve_version(_drops(spark, data_dir), version)
     res = jobs.assign_headers_job(_raw(spark, data_dir), drop_id, jobs.workspace(spark, "assign_headers"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftwise import queries
 from liftwise.plans.jobs import dataset_manifest
-from liftwise.sources.files import read_stage_files
+from liftwise.sources.files import forklift_readings, read_stage_files
 from liftwise.sources.stage import read_stage_table, write_stage
 
 
@@ -58,3 +58,21 @@ def test_raw_queries_need_only_raw_tables(spark, root, tmp_path):
     for name in ("raw_lines", "drops"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{root}/sf0.001/{name}.parquet")
     assert queries.read_raw(spark, str(tmp_path)).count() > 0
+
+
+def test_quoted_fields_and_headers_of_their_own(spark):
+    # Made-up lines: quoted commas and quotes, a header in another order, repeated headers, short and very long lines.
+    files = {"a_forklift.csv": ["\r", "Load,FFFID,Timestamp,Speed\r", '1,"F, ""one""",5,"1,25"\r', '"0.5",,1.7E+3\r',
+                                "Load,FFFID,Timestamp,Speed\r", "2,#F" + "," * 30_000, "#3,F"],
+             "b_forklift.csv": ['"Timestamp",Height,Note', '7,"2","x'], "c_forklift.csv": ["Timestamp"], "d_forklift.csv": [""],
+             "e_truck.csv": ["Time", "1"], "f_Forklift.csv": ["Time", "1"]}
+    table = spark.createDataFrame([(f, i, line) for f, text in files.items() for i, line in enumerate(text, 1)],
+                                  "file_name string, line_no int, line string")
+    found = forklift_readings(table).select("machine", "seq", "fffid", "height", "load", "ts_ms", "speed").orderBy("machine", "seq")
+    assert [tuple(r) for r in found.collect()] == [
+        ("a", 3, 'F, "one"', None, 1.0, 5, None), ("a", 4, None, None, 0.5, 1700, None), ("a", 5, "FFFID", None, None, None, None),
+        ("a", 6, "#F", None, 2.0, None, None), ("a", 7, "F", None, None, None, None), ("b", 2, None, 2.0, None, 7, None)]
+    with pytest.raises(ValueError, match="no stage file"):
+        forklift_readings(table.where("file_name LIKE '%truck.csv'"))
+    with pytest.raises(ValueError, match="a_forklift.csv: Timestamp"):
+        forklift_readings(table.where("line_no != 2"))

@@ -12,6 +12,9 @@ stretches of its time order with a bounded expected number of rows.
 * Larger machines are cut by time into equal-width slices whose width is
   chosen from the machine's row count and its 1st-99th percentile time range,
   so broken outlier timestamps cannot stretch the slices.
+* A slice that still holds far too many rows (a burst) is cut again by the
+  times inside it, as often as needed. Rows that share one time are cut by
+  their tie-breaker.
 * Rows without a time sort last, in a chunk of their own.
 
 Within a chunk a window gives ``lag``/``lead``/running sums. A small per-chunk
@@ -21,8 +24,8 @@ of a chunk takes its previous values from the last row of the chunk before,
 and running counts are offset by the counts of all earlier chunks. The
 result is exactly the naive per-machine window.
 
-The per-machine table that drives the cut only holds machines larger than
-``chunk_rows``, so it has at most ``total_rows / chunk_rows`` rows: a proven
+The tables that drive the cut only hold machines and slices larger than
+``chunk_rows``, so each has at most ``total_rows / chunk_rows`` rows: a proven
 bound, checked again before it is broadcast.
 """
 
@@ -42,6 +45,9 @@ from liftwise.session import attach, materialize
 DEFAULT_CHUNK_ROWS = 1_000_000
 CHUNK_ROWS_CONF = "liftwise.chunk.rows"
 
+# Column that orders rows of equal time, as in the default ``order``.
+TIE = "seq"
+
 # Chunk id of the rows without a time; they sort after every timed row.
 _NULL_TIME_CHUNK = 9_000_000_000_000_000_000
 
@@ -58,14 +64,34 @@ def chunk_rows_setting(df: DataFrame, chunk_rows: int | None = None) -> int:
     return int(value) if value else DEFAULT_CHUNK_ROWS
 
 
-def chunk_bounds(df: DataFrame, key: Sequence[str], time: str,
-                 chunk_rows: int | None = None) -> DataFrame | None:
-    """Per-key slicing for keys with more than ``chunk_rows`` timed rows.
+class Cut:
+    """How the series of large keys are cut into slices.
+
+    The first table of ``levels`` has one row per cut key, each further one has a row per slice of
+    the level before that is cut again (``_s0, _s1, ...`` name its place). ``_origin``
+    and ``_width`` give the slices, along the time or, with ``_by_tie``, the tie-breaker.
+    """
+
+    def __init__(self, key: Sequence[str], levels: list[DataFrame]):
+        self.levels = levels
+        self.keys = levels[0].select(*key)
+
+    def place(self, df: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+        """Add ``_s0, _s1, ...``: together they never decrease along the order of a key's timed rows."""
+        for i, level in enumerate(self.levels):
+            df = attach(df, level, [*key, *(f"_s{j}" for j in range(i))], "left", materialized=True)
+            at = F.when(F.col("_by_tie"), F.col(TIE)).otherwise(F.col(time)) if TIE in df.columns else F.col(time)
+            slice_ = F.floor((at - F.col("_origin")) / F.col("_width")).cast("bigint")
+            df = df.withColumn(f"_s{i}", F.coalesce(slice_, F.lit(0).cast("bigint"))).drop("_origin", "_width", "_by_tie")
+        return df
 
-    Returns ``None`` when no key needs cutting; otherwise a materialized table
-    of ``key, _c0 (slice origin), _cw (slice width)``. Rows are counted per key
-    first (a cheap map-side aggregate); the time percentiles that set the
-    slice width are only computed for the keys that need cutting.
+
+def chunk_bounds(df: DataFrame, key: Sequence[str], time: str, chunk_rows: int | None = None) -> Cut | None:
+    """How to cut the keys with more than ``chunk_rows`` timed rows; ``None`` when there is none.
+
+    Rows are counted per key first (a cheap map-side aggregate); everything
+    else reads only the keys that need cutting. Slices are cut again until none has more than
+    twice the rows it should, or only rows with equal time and tie-breaker are left in it.
     """
     limit = chunk_rows_setting(df, chunk_rows)
     timed = df.where(F.col(time).isNotNull())
@@ -75,15 +101,25 @@ def chunk_bounds(df: DataFrame, key: Sequence[str], time: str,
     if not counts.limit(1).collect():
         return None
     big = materialize(counts)
-    stats = (attach(timed, big.select(*key), list(key), "left_semi", materialized=True)
-             .groupBy(*key)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(time, [0.01, 0.99], 200).alias("_q")))
-    span = (F.col("_q")[1] - F.col("_q")[0] + F.lit(1)).cast("double")
-    slices = F.greatest(F.lit(1.0), F.col("_n") * F.lit(0.98) / F.lit(float(limit)))
-    bounds = stats.select(*key, F.col("_q")[0].alias("_c0"),
-                          F.greatest(F.lit(1), F.ceil(span / slices)).cast("bigint").alias("_cw"))
-    return materialize(bounds)
+    order = [time, TIE] if TIE in df.columns and time != TIE else [time]
+    rows = attach(timed.select(*key, *order), big.select(*key), list(key), "left_semi", materialized=True)
+    levels: list[DataFrame] = []
+    while True:
+        placed = Cut(key, levels).place(rows, key, time) if levels else rows
+        slices = placed.groupBy(*key, *(f"_s{i}" for i in range(len(levels)))).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *(F.percentile_approx(c, [0.01, 0.99], 200).alias(f"_q{c}") for c in order),
+            *((F.min(c) < F.max(c)).alias(f"_d{c}") for c in order))
+        if levels:
+            slices = slices.where((F.col("_n") > 2 * limit) & F.greatest(F.lit(False), *(f"_d{c}" for c in order)))
+        q = F.when(F.col(f"_d{time}"), F.col(f"_q{time}")).otherwise(F.col(f"_q{order[-1]}"))
+        pieces = F.greatest(F.lit(1.0), F.col("_n") * F.lit(0.98) / F.lit(float(limit)))
+        width = F.greatest(F.lit(1), F.ceil((q[1] - q[0] + 1).cast("double") / pieces)).cast("bigint")
+        level = materialize(slices.select(*key, *(f"_s{i}" for i in range(len(levels))), q[0].alias("_origin"),
+                                          width.alias("_width"), (~F.col(f"_d{time}") & (len(order) > 1)).alias("_by_tie")))
+        if levels and level.isEmpty():
+            return Cut(key, levels)
+        levels.append(level)
 
 
 class _Shared:
@@ -127,25 +163,16 @@ def _auto_bounds(df: DataFrame, key: list[str], time: str, chunk_rows: int | Non
     return chunk_bounds(df, key, time, chunk_rows)
 
 
-def with_chunks(df: DataFrame, key: Sequence[str], time: str,
-                bounds: DataFrame | None) -> DataFrame:
+def with_chunks(df: DataFrame, key: Sequence[str], time: str, bounds: Cut | None) -> DataFrame:
     """Add ``_chunk``: a per-key id that never decreases along the time order."""
-    if bounds is None:
-        timed_chunk = F.lit(0).cast("bigint")
-        out = df
-    else:
-        out = attach(df, bounds, list(key), "left", materialized=True)
-        timed_chunk = F.coalesce(
-            F.floor((F.col(time) - F.col("_c0")) / F.col("_cw")).cast("bigint"), F.lit(0).cast("bigint"))
     if bounds is None:
         # One chunk per key: rows without a time simply sort last inside it.
-        chunk = timed_chunk
-    else:
-        chunk = F.when(F.col(time).isNull(), F.lit(_NULL_TIME_CHUNK)).otherwise(timed_chunk)
-    out = out.withColumn("_chunk", chunk)
-    if bounds is not None:
-        out = out.drop("_c0", "_cw")
-    return out
+        return df.withColumn("_chunk", F.lit(0).cast("bigint"))
+    slices = [f"_s{i}" for i in range(len(bounds.levels))]
+    last = F.lit(_NULL_TIME_CHUNK).cast("bigint")
+    timed, untimed = (F.col("_s0"), last) if len(slices) == 1 else (F.array(*slices), F.array(last))
+    placed = bounds.place(df, key, time)
+    return placed.withColumn("_chunk", F.when(F.col(time).isNull(), untimed).otherwise(timed)).drop(*slices)
 
 
 def _order_exprs(order: Sequence[str]) -> list[Column]:
@@ -159,7 +186,7 @@ def scan_series(df: DataFrame,
                 next_: Sequence[str] = (),
                 flags: dict[str, Flag] | None = None,
                 running_max: Sequence[str] = (),
-                bounds: DataFrame | None | str = "auto",
+                bounds: Cut | None | str = "auto",
                 chunk_rows: int | None = None,
                 keep_chunk: bool = False) -> DataFrame:
     """Walk each key's rows in ``order`` (nulls last) and add neighbour values.
@@ -304,7 +331,7 @@ def timed_series(df: DataFrame,
                  order: Sequence[str] = ("ts_ms", "seq"),
                  prev: Sequence[str] = (),
                  flags: dict[str, Flag] | None = None,
-                 bounds: DataFrame | None | str = "auto",
+                 bounds: Cut | None | str = "auto",
                  chunk_rows: int | None = None) -> DataFrame:
     """``scan_series`` over rows with a time, plus each row's duration.
 
@@ -342,7 +369,7 @@ def timed_series(df: DataFrame,
                     bounds=bounds, chunk_rows=chunk_rows, keep_chunk=True)
     s = s.withColumn("gap_ms", F.when(F.col("has_next"), F.col(f"next_{time}") - F.col(time)))
     s = s.drop(f"next_{time}")
-    cut = attach(rows.select(*key, *order), bounds.select(*key), key, "left_semi", materialized=True)
+    cut = attach(rows.select(*key, *order), bounds.keys, key, "left_semi", materialized=True)
     light = scan_series(cut, key, order, next_=[time], bounds=bounds, chunk_rows=chunk_rows)
     cut_medians = light.groupBy(*key).agg(
         F.median(F.col(f"next_{time}") - F.col(time)).cast("double").alias("_cut_median"))

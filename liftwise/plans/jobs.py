@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.operators import anomalies, carrying, cleaning, compaction, health, ranking, safety
+from liftwise.plans.manifest import Manifest
 from liftwise.session import ensure_checkpoint_dir
 from liftwise.sources import drops as drop_log
 from liftwise.sources import raw, stage
@@ -34,6 +35,13 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{root}/liftwise-runs/{name}/{stage.new_version()}"
 
 
+def publish(result: StageResult, root: str, key: str = "machine") -> DataFrame:
+    """Write a job's counts as reports under ``root``, record its stage in the manifest there, and return the stage."""
+    reports = {name: stage.write_report(counts, f"{root}/{name}") for name, counts in result.extras.items()}
+    Manifest(result.frame.sparkSession, root).record(result.name, result.location, result.frame, result.version, key, **reports)
+    return result.frame
+
+
 def assign_headers_job(raw_lines: DataFrame, drop_id: str, output: str,
                        input_location: str | None = None, allow_same: bool = False) -> StageResult:
     """Raw drop -> labelled stage: parse, compact off-duty runs, tag forklift or truck.
@@ -51,18 +59,18 @@ def assign_headers_job(raw_lines: DataFrame, drop_id: str, output: str,
 
 def clean_height_job(labelled: DataFrame, output: str | None = None, mode: str = "scale",
                      input_location: str | None = None, allow_same: bool = False,
-                     version: str | None = None) -> StageResult:
+                     version: str | None = None, **bounds: float | None) -> StageResult:
     """Forklift stage -> cleaned stage (heights mapped onto 0 to 6.7 m per machine).
 
     Trucks are left out; rows without time or height are dropped; a machine
     with constant height is an error in scale mode. Reports per-machine
-    removed and adjusted counts.
+    removed and adjusted counts. ``bounds`` are the options of ``cleaning.clean_height``.
     """
     forklifts = compaction.forklift_stage(labelled.select(*raw.TELEMETRY_COLUMNS)) \
         if "vehicle_type" not in labelled.columns else labelled.where(
             F.col("vehicle_type") == "forklift").select(*raw.TELEMETRY_COLUMNS)
-    cleaned = cleaning.clean_height(forklifts, mode)
-    stats = cleaning.height_cleaning_stats(forklifts, mode)
+    cleaned = cleaning.clean_height(forklifts, mode, **bounds)
+    stats = cleaning.height_cleaning_stats(forklifts, mode, **{k: v for k, v in bounds.items() if k in ("min_height", "max_height")})
     if output is None:
         return StageResult("height_cleaned", cleaned, None, version, {"stats": stats})
     path = stage.write_stage(cleaned.withColumn("vehicle_type", F.lit("forklift")), output,
@@ -117,33 +125,34 @@ def safety_report(cleaned: DataFrame, output: str | None = None, **limits) -> Da
     return ranked
 
 
-def dataset_manifest(raw_lines: DataFrame, drops: DataFrame, version: str,
-                     locations: dict[str, str] | None = None) -> DataFrame:
-    """One row per stage of a run: files, rows and the version inherited from the snapshot."""
+def quarantine_job(raw_lines: DataFrame, output: str) -> StageResult:
+    """Raw lines that can't become a reading, stored with the rule each breaks, and how many each drop lost."""
+    path = f"{output.rstrip('/')}/v={stage.new_version()}"
+    raw.reject_raw_lines(raw_lines).write.parquet(path)
+    rejected = raw_lines.sparkSession.read.parquet(path)
+    return StageResult("quarantine", rejected, path, None, {"accepted_and_rejected": raw.accepted_and_rejected(raw_lines)})
+
+
+def dataset_manifest(raw_lines: DataFrame, drops: DataFrame, version: str, root: str | None = None,
+                     source: str | None = None) -> DataFrame:
+    """Build the stages of a version under ``root`` and return their manifest.
+
+    One row per stage: files, rows, the version inherited from the snapshot and
+    the ``location``; that of the raw files is their ``source``. A sensor that never moves has its
+    heights cleaned to null instead of stopping the run.
+    """
+    spark = raw_lines.sparkSession
+    root = root or workspace(spark, "dataset_manifest")
+    manifest = Manifest(spark, root)
     lines, drop_id = drop_log.snapshot_lines(raw_lines, drops, version)
-    rows = raw.lines_to_telemetry(lines).select(*raw.TELEMETRY_COLUMNS)
-    labelled = compaction.labelled_stage(rows)
     # A file of blank lines is still a file.
-    raw_m = lines.agg(F.count_distinct("file_name").alias("files"),
-                      F.count_if(raw.strip_cr("line") != "").alias("row_count"))
-    forklift = F.col("vehicle_type") == "forklift"
-    usable = forklift & F.col("ts_ms").isNotNull() & F.col("height").isNotNull() & ~F.isnan("height")
-    lab_m = labelled.agg(
-        F.count_distinct("machine").alias("lab_files"), F.count(F.lit(1)).alias("lab_rows"),
-        F.count_distinct(F.when(forklift, F.col("machine"))).alias("fk_files"),
-        F.count_if(usable).alias("clean_rows"))
-    locations = locations or {}
-
-    def row(name: str, files: str, rows_: str):
-        return F.struct(F.lit(name).alias("stage"), F.col(files).cast("bigint").alias("files"),
-                        F.col(rows_).cast("bigint").alias("row_count"))
-
-    staged = lab_m.select(F.explode(F.array(row("with_headers", "lab_files", "lab_rows"),
-                                            row("height_cleaned", "fk_files", "clean_rows"))).alias("r"))
-    raw_row = raw_m.select(row("raw_csv", "files", "row_count").alias("r"))
-    out = raw_row.unionByName(staged).select("r.*")
-    loc = F.create_map(*[x for k, v in locations.items() for x in (F.lit(k), F.lit(v))]) \
-        if locations else None
-    return out.select("stage", "files", "row_count", F.lit(drop_id).alias("version"),
-                      (loc[F.col("stage")] if loc is not None else F.lit(None).cast("string"))
-                      .alias("location"))
+    files, rows = lines.agg(F.count_distinct("file_name"), F.count_if(raw.strip_cr("line") != "")).first()
+    manifest.add("raw_csv", source, files, rows, drop_id)
+    path = stage.write_stage(compaction.labelled_stage(raw.lines_to_telemetry(lines).select(*raw.TELEMETRY_COLUMNS)),
+                             f"{root}/with_headers")
+    labelled = stage.read_stage_table(spark, f"{root}/with_headers")
+    manifest.record("with_headers", path, labelled, drop_id)
+    cleaned = cleaning.clean_height(labelled.where("vehicle_type = 'forklift'"), check=False)
+    path = stage.write_stage(cleaned, f"{root}/height_cleaned")
+    manifest.record("height_cleaned", path, stage.read_stage_table(spark, f"{root}/height_cleaned"), drop_id)
+    return manifest.entries()

@@ -21,47 +21,37 @@ from pyspark.sql import functions as F
 from liftwise.learning import model as lm
 from liftwise.operators import compaction
 from liftwise.plans import jobs
+from liftwise.plans.manifest import Manifest
+from liftwise.plans.settings import Settings
 from liftwise.sources import drops as drop_log
 from liftwise.sources import raw, stage
 
 
-def _count(df: DataFrame, key: str) -> tuple[int, int]:
-    row = df.agg(F.count_distinct(key).alias("f"), F.count(F.lit(1)).alias("n")).first()
-    return int(row["f"]), int(row["n"])
-
-
 def run_training(raw_lines: DataFrame, drops: DataFrame, version: str, root: str,
-                 table_name: str = "liftwise_training") -> DataFrame:
-    spark = raw_lines.sparkSession
+                 table_name: str = "liftwise_training", settings: dict | None = None) -> DataFrame:
+    """Run all stages for one data version; ``settings`` are those of ``liftwise.plans.settings``."""
+    spark, chosen = raw_lines.sparkSession, Settings.of(settings or {})
     root = root.rstrip("/")
+    manifest = Manifest(spark, root)
     lines, drop_id = drop_log.snapshot_lines(raw_lines, drops, version)
     rows = raw.lines_to_telemetry(lines).select(*raw.TELEMETRY_COLUMNS)
-    manifest = [("raw_csv", None, *_count(rows, "machine"))]
+    manifest.record("raw_csv", None, rows, drop_id)
 
     labelled_at = f"{root}/with_headers"
-    stage.write_stage(compaction.labelled_stage(rows), labelled_at)
+    path = stage.write_stage(compaction.labelled_stage(rows), labelled_at)
     labelled = stage.read_stage_table(spark, labelled_at)
-    manifest.append(("with_headers", stage.current_path(spark, labelled_at), *_count(labelled, "machine")))
+    manifest.record("with_headers", path, labelled, drop_id)
 
-    cleaned_at = f"{root}/height_cleaned"
-    cleaned = jobs.clean_height_job(labelled, cleaned_at, input_location=labelled_at).frame
-    manifest.append(("height_cleaned", stage.current_path(spark, cleaned_at), *_count(cleaned, "machine")))
-
-    carrying_at = f"{root}/carrying"
-    annotated = jobs.carrying_job(cleaned, carrying_at).frame
-    manifest.append(("carrying", stage.current_path(spark, carrying_at), *_count(annotated, "machine")))
+    res = jobs.clean_height_job(labelled, f"{root}/height_cleaned", input_location=labelled_at, version=drop_id, **chosen.cleaning)
+    cleaned = jobs.publish(res, root)
+    annotated = jobs.publish(jobs.carrying_job(cleaned, f"{root}/carrying", drop_id, **chosen.carrying), root)
 
     samples = annotated.withColumn("source_file", F.concat(F.col("machine"), F.lit("_forklift.csv")))
     table_at = f"{root}/training"
-    training = stage.parquet_table(lm.training_dataset(samples), table_name, table_at)
-    manifest.append(("training", stage.current_path(spark, table_at), *_count(training, "source_file")))
-
-    train, test = lm.split_training(training)
-    trained = lm.train_classifier(train)
-    metrics = lm.evaluate_classifier(trained.model, test)
-    report = lm.model_report(trained, metrics, root, drop_id).first()
-    manifest.append(("model", report["model_path"], 1, trained.train_rows))
+    training = stage.parquet_table(lm.training_dataset(samples, chosen.max_rows), table_name, table_at)
+    manifest.record("training", stage.current_path(spark, table_at), training, drop_id, key="source_file")
 
-    return spark.createDataFrame(
-        [(name, loc, files, n, drop_id) for name, loc, files, n in manifest],
-        "stage string, location string, files bigint, row_count bigint, version string")
+    train, test = lm.split_training(training, chosen.test_size)
+    trained = lm.train_classifier(train, chosen.c)
+    lm.model_report(trained, lm.evaluate_classifier(trained.model, test), root, drop_id)
+    return manifest.entries().select("stage", "location", "files", "row_count", "version")

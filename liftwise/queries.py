@@ -19,6 +19,7 @@ from liftwise.functions.text import fixed, join_texts, percent
 from liftwise.operators import (anomalies, approx, calendar, carrying, cleaning, compaction,
                                 health, quality, ranking, safety, series, sites)
 from liftwise.plans import jobs, versions
+from liftwise.plans.manifest import Manifest
 from liftwise.sources import drops as drop_log
 from liftwise.sources import files, raw, stage
 
@@ -202,10 +203,12 @@ def height_cleaning_stats(spark, data_dir, mode: str = "scale"):
 
 
 @_query
-def clean_height_job(spark, data_dir):
-    res = jobs.clean_height_job(_readings(spark, data_dir), jobs.workspace(spark, "clean_height_job"),
+def clean_height_job(spark, data_dir, output: str | None = None):
+    """The cleaned stage, its counts of removed and adjusted rows, and its manifest, under ``output``."""
+    root = output or jobs.workspace(spark, "clean_height_job")
+    res = jobs.clean_height_job(_readings(spark, data_dir), f"{root}/height_cleaned",
                                 input_location=f"{data_dir}/readings.parquet")
-    return res.frame.select(*raw.TELEMETRY_COLUMNS)
+    return jobs.publish(res, root).select(*raw.TELEMETRY_COLUMNS)
 
 
 @_query
@@ -246,11 +249,11 @@ def add_carrying(spark, data_dir):
 
 
 @_query
-def carrying_job(spark, data_dir):
-    readings = _readings(spark, data_dir)
-    cleaned = jobs.clean_height_job(readings).frame
-    res = jobs.carrying_job(cleaned, jobs.workspace(spark, "carrying_job"))
-    return res.frame.select(*raw.TELEMETRY_COLUMNS, "carrying")
+def carrying_job(spark, data_dir, output: str | None = None):
+    """The annotated stage and its manifest, under ``output``."""
+    root = output or jobs.workspace(spark, "carrying_job")
+    res = jobs.carrying_job(_cleaned(spark, data_dir), f"{root}/carrying")
+    return jobs.publish(res, root).select(*raw.TELEMETRY_COLUMNS, "carrying")
 
 
 # --- safety ------------------------------------------------------------------------
@@ -443,8 +446,10 @@ def coerce_telemetry(spark, data_dir):
     return raw.coerce_telemetry(_raw(spark, data_dir))
 
 
-def reject_raw_lines(spark, data_dir):
-    return raw.reject_raw_lines(_raw(spark, data_dir))
+def reject_raw_lines(spark, data_dir, output: str | None = None):
+    """The quarantine table, the counts per drop and the manifest, under ``output``."""
+    root = output or jobs.workspace(spark, "reject_raw_lines")
+    return jobs.publish(jobs.quarantine_job(_raw(spark, data_dir), f"{root}/quarantine"), root, key="file_name")
 
 
 def read_raw(spark, data_dir, version: str = DEFAULT_VERSION):
@@ -476,14 +481,17 @@ def compare_versions(spark, data_dir, after: str = DEFAULT_VERSION, before: str
     return versions.compare_versions(_raw(spark, data_dir), _drops(spark, data_dir), after, before)
 
 
-def assign_headers_job(spark, data_dir, version: str = DEFAULT_VERSION):
+def assign_headers_job(spark, data_dir, version: str = DEFAULT_VERSION, output: str | None = None):
+    """The labelled stage of one drop, its deletion counts per file and its manifest, under ``output``."""
+    root = output or jobs.workspace(spark, "assign_headers")
     drop_id = drop_log.resolve_version(_drops(spark, data_dir), version)
-    res = jobs.assign_headers_job(_raw(spark, data_dir), drop_id, jobs.workspace(spark, "assign_headers"))
-    return res.frame.select("machine", "vehicle_type", *raw.TELEMETRY_COLUMNS[1:])
+    res = jobs.assign_headers_job(_raw(spark, data_dir), drop_id, f"{root}/with_headers")
+    return jobs.publish(res, root).select("machine", "vehicle_type", *raw.TELEMETRY_COLUMNS[1:])
 
 
-def dataset_manifest(spark, data_dir, version: str = DEFAULT_VERSION):
-    out = jobs.dataset_manifest(_raw(spark, data_dir), _drops(spark, data_dir), version)
+def dataset_manifest(spark, data_dir, version: str = DEFAULT_VERSION, output: str | None = None):
+    out = jobs.dataset_manifest(_raw(spark, data_dir), _drops(spark, data_dir), version, output,
+                                f"{data_dir}/raw_lines.parquet")
     return out.select("stage", "files", "row_count", "version")
 
 
@@ -503,9 +511,15 @@ def union_machines(spark, data_dir):
 
 
 @_query
-def training_dataset(spark, data_dir, max_rows: int | None = None):
+def training_dataset(spark, data_dir, max_rows: int | None = None, output: str | None = None,
+                     name: str = "liftwise_training_dataset"):
+    """The training table, stored under a name, with its rows and features in the manifest under ``output``."""
     from liftwise.learning import model
-    return model.training_dataset(_samples(spark, data_dir), max_rows)
+    root = output or jobs.workspace(spark, "training_dataset")
+    stored = stage.parquet_table(model.training_dataset(_samples(spark, data_dir), max_rows), name, f"{root}/training")
+    Manifest(spark, root).record("training", stage.current_path(spark, f"{root}/training"), stored, key="source_file",
+                                 table=name, features=",".join(model.FEATURES))
+    return stored
 
 
 @_query
@@ -536,12 +550,28 @@ def _fitted(spark, data_dir):
 
 
 @_query
-def train_classifier(spark, data_dir):
+def train_classifier(spark, data_dir, output: str | None = None):
+    """The fitted coefficients; the model is saved and recorded under ``output``."""
     from liftwise.learning import model
     trained, _ = _fitted(spark, data_dir)
+    model.save_model(trained, output or jobs.workspace(spark, "train_classifier"), stage.new_version())
     return model.coefficients(trained, spark)
 
 
+@_query
+def score_fleet(spark, data_dir, output: str | None = None):
+    """A classifier fitted on every labelled sample, saved, loaded again and applied to every cleaned reading."""
+    from liftwise.learning import model
+    root = output or jobs.workspace(spark, "score_fleet")
+    trained = model.train_classifier(model.training_dataset(_samples(spark, data_dir)))
+    saved = model.save_model(trained, root, stage.new_version())
+    path = f"{root}/scores/v={stage.new_version()}"
+    model.score(_cleaned(spark, data_dir), model.load_model(saved)).write.parquet(path)
+    scores = spark.read.parquet(path)
+    Manifest(spark, root).record("scores", path, scores, model=saved)
+    return scores
+
+
 @_query
 def evaluate_classifier(spark, data_dir):
     from liftwise.learning import model
@@ -559,7 +589,15 @@ def model_report(spark, data_dir):
     return model.model_report(trained, metrics, jobs.workspace(spark, "model_report"), version)
 
 
-def end_to_end_training(spark, data_dir, version: str = DEFAULT_VERSION):
+def end_to_end_training(spark, data_dir, version: str = DEFAULT_VERSION, output: str | None = None,
+                        settings: dict | None = None):
     from liftwise.plans.training import run_training
     return run_training(_raw(spark, data_dir), _drops(spark, data_dir), version,
-                        jobs.workspace(spark, "end_to_end_training"))
+                        output or jobs.workspace(spark, "end_to_end_training"), settings=settings)
+
+
+@_query
+def compare_training_settings(spark, data_dir, settings: dict | None = None, output: str | None = None):
+    from liftwise.plans.settings import USUAL, compare_settings
+    return compare_settings(_readings(spark, data_dir), output or jobs.workspace(spark, "compare_training_settings"),
+                            settings or USUAL)

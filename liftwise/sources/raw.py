@@ -116,6 +116,13 @@ def reject_raw_lines(raw_lines: DataFrame) -> DataFrame:
                                                         "reason")
 
 
+def accepted_and_rejected(raw_lines: DataFrame) -> DataFrame:
+    """Per drop, how many of its lines that aren't blank are valid readings (``accepted``) and how many not."""
+    df = raw_lines.withColumn("_t", strip_cr("line")).where(F.col("_t") != "")
+    bad = reject_reason(F.col("_t")).isNotNull()
+    return df.groupBy("drop_id").agg(F.count_if(~bad).alias("accepted"), F.count_if(bad).alias("rejected"))
+
+
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw ``*.csv`` files of a folder (any Hadoop file system) as telemetry rows.
 

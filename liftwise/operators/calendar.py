@@ -7,20 +7,33 @@ are reported as 0, so charts and downstream joins see every day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.functions.numeric import gt, ratio
 from liftwise.functions.time import MS_PER_DAY, fixed_width_ms, ms_to_day, ms_to_ts
 from liftwise.operators.series import change_flag, timed_series
-from liftwise.session import attach
+from liftwise.session import attach, materialize
 
 MS_PER_HOUR = 3_600_000.0
 
 
+# Periods that are generated at once: a calendar of seconds over years is longer than a task's memory.
+PIECE = 10_000
+
+
 def _calendar(spans: DataFrame, key: str, first: str, last: str, step: str, name: str) -> DataFrame:
-    """One row per key and calendar value from ``first`` to ``last``."""
-    return spans.select(key, F.explode(F.sequence(F.col(first), F.col(last), F.expr(step))).alias(name))
+    """One row per key and calendar value from ``first`` to ``last``, generated in pieces.
+
+    ``step`` is an interval such as ``INTERVAL 7 DAYS``.
+    """
+    _, n, unit = step.split()
+    piece = F.explode(F.sequence(F.col(first), F.col(last), F.expr(f"INTERVAL {int(n) * PIECE} {unit}"))).alias("_piece")
+    end = F.least(F.col(last), F.col("_piece") + F.expr(f"INTERVAL {int(n) * (PIECE - 1)} {unit}"))
+    return spans.select(key, last, piece).select(key, F.explode(F.sequence(F.col("_piece"), end, F.expr(step))).alias(name))
 
 
 def fill_calendar(readings: DataFrame) -> DataFrame:
@@ -151,6 +164,51 @@ def carrying_utilization(samples: DataFrame, key: str = "source_file") -> DataFr
     return d.select(key, "day", ratio(F.coalesce(F.col("_cms"), F.lit(0.0)), F.col("_ms")).alias("share"))
 
 
+def period_of(frequency: str) -> tuple[Column, str]:
+    """The period that a time falls in, and the step between periods.
+
+    Fixed widths ('1D', '6h', ...) are labelled by their start and count from 00:00 UTC of
+    the series' first day (``_origin``), 'W' (Monday to Sunday) and 'ME'
+    (calendar month) by their last day, 'MS' by the month's first day.
+    """
+    day = ms_to_day("ts_ms")
+    if frequency == "W":
+        return F.to_timestamp(F.date_add(F.trunc(day, "week"), 6)), "INTERVAL 7 DAYS"
+    if frequency in ("MS", "ME"):
+        return F.to_timestamp(F.trunc(day, "month")), "INTERVAL 1 MONTH"
+    width = fixed_width_ms(frequency)
+    if width is None:
+        raise ValueError(f"unsupported frequency {frequency!r}: use a fixed width such as '1D' or '6h', or 'W', 'ME', 'MS'")
+    start = F.col("_origin") + F.floor((F.col("ts_ms") - F.col("_origin")) / width).cast("bigint") * width
+    return ms_to_ts(start), f"INTERVAL {width // 1000} SECONDS"
+
+
+def carrying_share_by_period(samples: DataFrame, frequencies: Sequence[str] = ("6h", "W", "MS"),
+                             key: str = "source_file") -> DataFrame:
+    """Time-weighted carrying share per file and period, for several frequencies at once.
+
+    Every file's periods run from its first to its last without gaps, empty
+    ones as 0. The series is ordered once, whatever the number of frequencies.
+    """
+    periods = {f: period_of(f) for f in dict.fromkeys(frequencies)}
+    t = carrying_rows(samples, key)
+    origins = samples.where("ts_ms IS NOT NULL").groupBy(key).agg(
+        (F.floor(F.min("ts_ms") / MS_PER_DAY).cast("bigint") * MS_PER_DAY).alias("_origin"))
+    labels = F.explode(F.array(*(F.struct(F.lit(f).alias("frequency"), label.alias("bucket")) for f, (label, _) in periods.items())))
+    sums = materialize(attach(t, origins, [key]).select(key, "carrying", "dur_ms", labels.alias("p")).groupBy(key, "p").agg(
+        F.sum("dur_ms").alias("_ms"), F.sum(F.when(F.col("carrying"), F.col("dur_ms")).otherwise(0.0)).alias("_cms")
+    ).select(key, "p.*", "_ms", "_cms"))
+    found = []
+    for frequency, (_, step) in periods.items():
+        own = sums.where(F.col("frequency") == frequency)
+        spans = own.groupBy(key).agg(F.min("bucket").alias("_b0"), F.max("bucket").alias("_b1"))
+        share = ratio(F.coalesce(F.col("_cms"), F.lit(0.0)), F.col("_ms")).alias("share")
+        bucket = F.to_timestamp(F.last_day("bucket")).alias("bucket") if frequency == "ME" else F.col("bucket")
+        found.append(_calendar(spans, key, "_b0", "_b1", step, "bucket").join(own, [key, "bucket"], "left").select(
+            key, F.lit(frequency).alias("frequency"), bucket, share))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def daily_carrying_metrics(samples: DataFrame, key: str = "source_file") -> DataFrame:
     """Per file and day: unweighted carrying share of timed samples with a
     non-zero duration, and carrying runs starting that day."""

@@ -1,11 +1,13 @@
-"""Data-quality profile of each machine's readings."""
+"""Data quality: the defects of each machine's readings, and which jobs they would stop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.functions.numeric import is_missing
+from liftwise.functions.numeric import clean_double, is_missing
+from liftwise.operators.cleaning import MAX_HEIGHT, MIN_HEIGHT
+from liftwise.operators.compaction import compact_off_duty
 from liftwise.operators.series import scan_series
 
 # Columns compared when deciding that a line repeats the line before it.
@@ -47,3 +49,22 @@ def data_quality_report(readings: DataFrame) -> DataFrame:
     counts = [c for c in out.columns if c != "machine"]
     return out.select("machine", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                    for c in counts])
+
+
+def preflight_check(readings: DataFrame) -> DataFrame:
+    """Which forklifts would stop height cleaning or safety monitoring with an error; trucks have nulls.
+
+    Per machine: its class, the compacted rows with a time and a height, and whether some height lies in range
+    (``drop_ok``), heights differ (``scale_ok``) and, besides, a speed is known (``safety_ok``).
+    """
+    h = clean_double("height")
+    usable = F.col("ts_ms").isNotNull() & h.isNotNull()
+    found = compact_off_duty(readings).groupBy("machine").agg(
+        F.max(F.coalesce(h != 0.0, F.lit(False))).alias("forklift"), F.count_if(usable).alias("usable_rows"),
+        F.count_if(usable & h.between(MIN_HEIGHT, MAX_HEIGHT)).alias("inside"),
+        F.min(F.when(usable, h)).alias("lowest"), F.max(F.when(usable, h)).alias("highest"),
+        F.count_if(usable & ~is_missing("speed")).alias("with_speed"))
+    moves = F.coalesce(F.col("highest") > F.col("lowest"), F.lit(False))
+    checks = {"drop_ok": F.col("inside") > 0, "scale_ok": moves, "safety_ok": moves & (F.col("with_speed") > 0)}
+    return found.select("machine", F.when(F.col("forklift"), "forklift").otherwise("truck").alias("vehicle_type"), "usable_rows",
+                        *(F.when(F.col("forklift"), c).alias(k) for k, c in checks.items()))

@@ -1,12 +1,14 @@
-"""Reports per site: how many of its machines are busy, with sites taken from the machine register."""
+"""Reports per site: how busy its machines are, with sites taken from the machine register."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftwise.functions.numeric import ratio
 from liftwise.functions.time import MS_PER_DAY, ms_to_day
-from liftwise.operators.health import load_intervals
+from liftwise.operators.calendar import MS_PER_HOUR
+from liftwise.operators.health import load_intervals, loaded_rows
 from liftwise.session import attach
 
 # Events are counted in slices of this width; it divides a day.
@@ -69,3 +71,13 @@ def peak_concurrent_loads(readings: DataFrame, machine_sites: DataFrame) -> Data
     days = with_site(days, machine_sites).groupBy("site", "day").agg(F.count(F.lit(1)).alias("machines"))
     found = concurrency(with_site(cut.where("start_ms IS NOT NULL"), machine_sites), days)
     return found.select("site", "day", "machines", F.col("peak").cast("bigint").alias("peak_loaded"), "peak_ms")
+
+
+def site_daily_utilization(readings: DataFrame, machine_sites: DataFrame) -> DataFrame:
+    """Per site and UTC day: active machines, observed and loaded hours, loaded share."""
+    per_machine = loaded_rows(readings).groupBy("machine", ms_to_day("ts_ms").alias("day")).agg(
+        F.sum("dur_ms").alias("_ms"), F.sum(F.when(F.col("loaded"), F.col("dur_ms")).otherwise(0.0)).alias("_loaded"))
+    daily = with_site(per_machine, machine_sites).groupBy("site", "day").agg(
+        F.count(F.lit(1)).alias("machines"), F.sum("_ms").alias("_ms"), F.sum("_loaded").alias("_loaded"))
+    return daily.select("site", "day", "machines", (F.col("_ms") / MS_PER_HOUR).alias("observed_hours"),
+                        (F.col("_loaded") / MS_PER_HOUR).alias("loaded_hours"), ratio("_loaded", "_ms").alias("share"))

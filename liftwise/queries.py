@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder of tables.
 
 Each function takes a session and the folder holding the tables
-(``readings``, ``raw_lines``, ``drops``, ``carrying_samples``, ``stage_files`` and
-``machine_sites`` as Parquet) and returns the query's DataFrame, with the library's default parameters. They
+(``readings``, ``raw_lines``, ``drops``, ``carrying_samples``, ``stage_files``,
+``stage_objects`` and ``machine_sites`` as Parquet) and returns the query's DataFrame, with the library's default parameters. They
 are the entry points a scheduler or a notebook calls; the work itself lives
 in ``liftwise.operators``, ``liftwise.sources`` and ``liftwise.plans``.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from liftwise.functions.numeric import gt
 from liftwise.functions.text import fixed, join_texts, percent
 from liftwise.operators import (anomalies, approx, calendar, carrying, cleaning, compaction,
-                                health, quality, ranking, safety, series, sites)
+                                health, quality, ranking, safety, series, sites, trips)
 from liftwise.plans import jobs, versions
 from liftwise.plans.manifest import Manifest
 from liftwise.sources import drops as drop_log
@@ -282,6 +282,21 @@ def _cleaned(spark, data_dir):
     return jobs.clean_height_job(_readings(spark, data_dir)).frame
 
 
+@_query
+def machine_daily_safety(spark, data_dir):
+    return safety.machine_daily_safety(_readings(spark, data_dir))
+
+
+@_query
+def safety_hotspots(spark, data_dir, size: int = 1000):
+    return safety.safety_hotspots(_cleaned(spark, data_dir), size)
+
+
+@_query
+def transport_trips(spark, data_dir):
+    return trips.transport_trips(carrying.add_carrying(_cleaned(spark, data_dir)))
+
+
 @_query
 def safety_report(spark, data_dir):
     return jobs.safety_report(_cleaned(spark, data_dir), jobs.workspace(spark, "safety_report"))
@@ -324,6 +339,11 @@ def peak_concurrent_loads(spark, data_dir):
     return sites.peak_concurrent_loads(_readings(spark, data_dir), table(spark, data_dir, "machine_sites"))
 
 
+@_query
+def site_daily_utilization(spark, data_dir):
+    return sites.site_daily_utilization(_readings(spark, data_dir), table(spark, data_dir, "machine_sites"))
+
+
 def _samples(spark, data_dir):
     return table(spark, data_dir, "carrying_samples")
 
@@ -343,6 +363,11 @@ def carrying_utilization(spark, data_dir):
     return calendar.carrying_utilization(_samples(spark, data_dir))
 
 
+@_query
+def carrying_share_by_period(spark, data_dir, frequencies=("6h", "W", "MS")):
+    return calendar.carrying_share_by_period(_samples(spark, data_dir), frequencies)
+
+
 @_query
 def daily_carrying_metrics(spark, data_dir):
     return calendar.daily_carrying_metrics(_samples(spark, data_dir))
@@ -375,6 +400,11 @@ def data_quality_report(spark, data_dir):
     return quality.data_quality_report(_readings(spark, data_dir))
 
 
+@_query
+def preflight_check(spark, data_dir):
+    return quality.preflight_check(_readings(spark, data_dir))
+
+
 @_query
 def fleet_health_overview(spark, data_dir):
     r = _readings(spark, data_dir)
@@ -473,6 +503,10 @@ def read_snapshot(spark, data_dir, version: str = DEFAULT_VERSION):
     return drop_log.read_snapshot(_raw(spark, data_dir), _drops(spark, data_dir), version)
 
 
+def stage_retention(spark, data_dir, as_of=None):
+    return stage.stage_retention(table(spark, data_dir, "stage_objects"), as_of)
+
+
 def read_stage_files(spark, data_dir):
     return files.forklift_readings(table(spark, data_dir, "stage_files"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +106,22 @@ def read_stage_table(spark: SparkSession, location: str, with_carrying: bool = F
     return df.select(*cols)
 
 
+def stage_retention(stage_objects: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Size, age and number of newer versions of every stored stage version, for a storage policy.
+
+    ``stage_objects`` lists stored files (stage, version, bytes, modified_at). A version counts by its
+    last writing. ``as_of`` defaults to the latest writing of all. Nothing is deleted.
+    """
+    now = F.lit(as_of) if as_of else F.lit(stage_objects.agg(F.max("modified_at")).first()[0])
+    versions = stage_objects.groupBy("stage", "version").agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.max("modified_at").alias("written_at"))
+    newer = F.rank().over(Window.partitionBy("stage").orderBy(F.desc_nulls_last("written_at"))) - 1
+    age = (F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("written_at").cast("timestamp"))) / 86_400e6
+    return versions.select("stage", "version", "files", "bytes", "written_at", age.alias("age_days"),
+                           F.when(F.col("written_at").isNotNull(), newer).cast("bigint").alias("newer_versions"))
+
+
 def write_report(df: DataFrame, location: str) -> str:
     """Write a report as delimited text with a header; list columns as JSON arrays.
 

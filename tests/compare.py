@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["readings", "raw_lines", "drops", "carrying_samples", "stage_files", "machine_sites"]
+TABLES = ["readings", "raw_lines", "drops", "carrying_samples", "stage_files", "stage_objects",
+          "machine_sites"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

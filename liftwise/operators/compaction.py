@@ -101,7 +101,12 @@ def compaction_stats(readings: DataFrame) -> DataFrame:
     agg = marked.groupBy("machine").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("redundant").alias("deleted_rows"))
-    return agg.select(
+    return stats_columns(agg)
+
+
+def stats_columns(counts: DataFrame) -> DataFrame:
+    """The report's columns from each machine's ``total_rows`` and ``deleted_rows``."""
+    return counts.select(
         "machine",
         F.concat(F.col("machine"), F.lit(".csv")).alias("file"),
         F.col("total_rows").cast("bigint").alias("total_rows"),

@@ -88,7 +88,10 @@ class IncrementalRefresh:
             newest = scratch.table(arrived.join(order, "drop_id").groupBy("file_name").agg(
                 F.max_by("drop_id", "pos").alias("drop_id")))
             copies = newest.select(csv_machine("file_name").alias("machine"), F.col("drop_id").alias("version"))
-            rows = lines_to_telemetry(lines.join(newest, ["drop_id", "file_name"], "left_semi"))
+            # Lines are stored by drop, so only these drops' are read, however many came before.
+            drops = [r.drop_id for r in newest.select("drop_id").distinct().collect()]
+            own = lines.where(F.col("drop_id").isin(drops))
+            rows = lines_to_telemetry(own.join(newest, ["drop_id", "file_name"], "left_semi"))
             labelled = compaction.labelled_stage(rows.select(*TELEMETRY_COLUMNS))
             self._write(labelled.join(copies, "machine").select(*STAGE_COLUMNS), "stage", epoch_id)
             self._write(copies, "copies", epoch_id)
@@ -109,7 +112,7 @@ class IncrementalRefresh:
 
 
 def raw_line_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Raw lines arriving as one Parquet file per drop in ``landing``, one drop per micro-batch."""
+    """Raw lines arriving as Parquet files in ``landing``, oldest first, one file per micro-batch."""
     return (spark.readStream.schema(RAW_LINE_SCHEMA).option("maxFilesPerTrigger", 1)
             .parquet(landing))
 

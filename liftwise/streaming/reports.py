@@ -1,7 +1,7 @@
 """The fleet reports as maintained streaming tables.
 
-Each function returns a ``MaintainedTable`` whose per-batch computation is the
-batch report itself, so after all readings have arrived the maintained table
+Each function returns a ``MaintainedTable``. But for the compaction counts, which add up over slices
+of time, its per-batch computation is the batch report itself. So after all readings have arrived the maintained table
 equals the batch report over the whole table.
 """
 
@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftwise.operators import anomalies, carrying, compaction, health, safety
+from liftwise.operators import anomalies, carrying, health, safety
 from liftwise.streaming.maintained import MaintainedTable
+from liftwise.streaming.slices import CompactionCounts
 
 
 def _load_anomalies(history: DataFrame) -> DataFrame:
@@ -23,10 +24,6 @@ def _safety_alerts(history: DataFrame) -> DataFrame:
     return safety.safety_alerts(safety.safety_summary(history, on_empty="skip"))
 
 
-def _compaction_stats(history: DataFrame) -> DataFrame:
-    return compaction.compaction_stats(history)
-
-
 def _carrying(history: DataFrame) -> DataFrame:
     return carrying.add_carrying(history).select("machine", "seq", "ts_ms", "carrying")
 
@@ -43,7 +40,7 @@ def safety_alerts_table(root: str) -> MaintainedTable:
 
 def compaction_stats_table(root: str) -> MaintainedTable:
     """Off-duty compaction counts per machine, kept current."""
-    return MaintainedTable(root, _compaction_stats)
+    return CompactionCounts(root)
 
 
 def carrying_table(root: str) -> MaintainedTable:

@@ -45,3 +45,13 @@ def test_late_older_drop_and_repeated_batch_change_nothing(spark, tmp_path):
     arrive(spark, job, 1, "d0", "a.csv", [FLAT])
     arrive(spark, job, 2, "d2", "notes.txt", ["x"])
     assert stage(spark, job) == [("a", "d1", "forklift", 1), ("a", "d1", "forklift", 2)]
+
+
+def test_a_batch_reads_only_the_drops_it_touches(spark, tmp_path):
+    job = refresh(spark, tmp_path)
+    arrive(spark, job, 0, "d0", "a.csv", [LIFTED])
+    # Deliberately broken: reading this drop's lines again would fail.
+    for file in tmp_path.glob("lines/_epoch=0/drop_id=d0/*.parquet"):
+        file.write_bytes(b"broken")
+    arrive(spark, job, 1, "d1", "b.csv", [FLAT])
+    assert stage(spark, job) == [("a", "d0", "forklift", 1), ("b", "d1", "truck", 1)]

@@ -60,12 +60,19 @@ def labelled_stage(readings: DataFrame) -> DataFrame:
     return out.select("machine", "vehicle_type", *[c for c in readings.columns if c != "machine"])
 
 
-def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
+def _any_forklift(readings: DataFrame, kept: DataFrame) -> bool:
+    """Whether a height that survives compaction isn't zero. Readings on duty always survive, so the first of them decides."""
+    nonzero = F.coalesce(clean_double("height") != F.lit(0.0), F.lit(False))
+    on_duty = F.coalesce(clean_double("on_duty") != F.lit(0.0), F.lit(True))
+    return not readings.where(nonzero & on_duty).isEmpty() or not kept.where(nonzero).isEmpty()
+
+
+def forklift_stage(readings: DataFrame, require: bool = True, store: bool = True) -> DataFrame:
     """Compacted readings of the machines classed as forklifts; trucks left out.
 
-    With ``require``, having no forklift at all is an error. Checking it costs
-    one pass over the per-machine classes, which are small. The stage is
-    materialized in the checkpoint folder.
+    With ``require``, having no forklift at all is an error. With ``store``, the stage is
+    materialized in the checkpoint folder, which pays off when several
+    steps read it; otherwise nothing is left behind.
     """
     missing = [c for c in ("machine", "seq", "ts_ms", "load") if c not in readings.columns]
     if missing:
@@ -77,22 +84,19 @@ def forklift_stage(readings: DataFrame, require: bool = True) -> DataFrame:
         # compaction and the "any non-zero height" test run in one pass.
         kept = mark_redundant(readings, bounds=None).where(~F.col("redundant"))
         nonzero = F.coalesce(clean_double("height") != F.lit(0.0), F.lit(False))
-        stage = materialize(kept.withColumn("_fk", F.max(nonzero).over(Window.partitionBy("machine")))
-                            .where(F.col("_fk")).select(*cols))
-        if require and stage.isEmpty():
+        if require and not _any_forklift(readings, kept):
             raise ValueError("no forklift file in the labelled stage")
-        return stage
+        stage = (kept.withColumn("_fk", F.max(nonzero).over(Window.partitionBy("machine")))
+                 .where(F.col("_fk")).select(*cols))
+        return materialize(stage) if store else stage
     compacted = mark_redundant(readings, bounds=bounds).where(~F.col("redundant")).select(*cols)
     forklifts = materialize(classify_from_compacted(compacted)
                             .where(F.col("vehicle_type") == "forklift").select("machine"))
     n = forklifts.count()
     if require and n == 0:
         raise ValueError("no forklift file in the labelled stage")
-    # The stage feeds several reports (health, cleaning, safety), so it is
-    # written once to the checkpoint folder instead of being recompacted by
-    # every consumer.
-    return materialize(attach(compacted, forklifts, ["machine"], "left_semi", materialized=True,
-                              rows=n).select(*cols))
+    stage = attach(compacted, forklifts, ["machine"], "left_semi", materialized=True, rows=n).select(*cols)
+    return materialize(stage) if store else stage
 
 
 def compaction_stats(readings: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def _readings(spark, data_dir):
     return table(spark, data_dir, "readings")
 
 
-def _forklifts(spark, data_dir):
-    return compaction.forklift_stage(_readings(spark, data_dir))
+def _forklifts(spark, data_dir, store: bool = True):
+    return compaction.forklift_stage(_readings(spark, data_dir), store=store)
 
 
 # --- durations, runs, states -------------------------------------------------
@@ -120,7 +120,7 @@ def load_anomaly_metrics(spark, data_dir):
 
 @_query
 def load_anomalies(spark, data_dir):
-    return anomalies.load_anomalies(health.load_anomaly_metrics(_forklifts(spark, data_dir)))
+    return anomalies.load_anomalies(health.load_anomaly_metrics(_forklifts(spark, data_dir, store=False)))
 
 
 @_query
@@ -168,7 +168,7 @@ def compaction_summary(spark, data_dir):
 
 @_query
 def read_stage(spark, data_dir):
-    return _forklifts(spark, data_dir)
+    return _forklifts(spark, data_dir, store=False)
 
 
 @_query
@@ -189,7 +189,7 @@ def clean_height_drop(spark, data_dir):
 
 @_query
 def clean_height_clip(spark, data_dir):
-    return cleaning.clean_height(_forklifts(spark, data_dir), "clip")
+    return cleaning.clean_height(_forklifts(spark, data_dir, store=False), "clip")
 
 
 @_query
@@ -199,7 +199,7 @@ def clean_height_scale(spark, data_dir):
 
 @_query
 def height_cleaning_stats(spark, data_dir, mode: str = "scale"):
-    return cleaning.height_cleaning_stats(_forklifts(spark, data_dir), mode)
+    return cleaning.height_cleaning_stats(_forklifts(spark, data_dir, store=False), mode)
 
 
 @_query

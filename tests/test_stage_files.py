@@ -1,12 +1,15 @@
 """How stages are laid out on disk, and how stage files and snapshots are counted."""
 
 import datetime
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftwise import queries
+from liftwise.operators.compaction import forklift_stage
 from liftwise.plans.jobs import dataset_manifest
+from liftwise.session import _tables_dir
 from liftwise.sources.files import forklift_readings, read_stage_files
 from liftwise.sources.stage import read_stage_table, write_stage
 
@@ -76,3 +79,14 @@ def test_quoted_fields_and_headers_of_their_own(spark):
         forklift_readings(table.where("file_name LIKE '%truck.csv'"))
     with pytest.raises(ValueError, match="a_forklift.csv: Timestamp"):
         forklift_readings(table.where("line_no != 2"))
+
+
+def test_reading_the_stage_leaves_nothing_behind(spark, root):
+    folder = pathlib.Path(_tables_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("*"))
+    for _ in range(3):
+        assert queries.read_stage(spark, f"{root}/sf0.001").count() > 0
+    assert set(folder.glob("*")) == before
+    nothing = queries.table(spark, f"{root}/sf0.001", "readings").withColumn("height", F.lit(0.0))
+    with pytest.raises(ValueError, match="no forklift"):
+        forklift_stage(nothing, store=False)

@@ -110,7 +110,8 @@ def judge(measured: DataFrame, host: str = "source", tolerated: float = 0.02, ho
     """
     rows = (measured.drop("base_failed", "host_rate", "kept")
             .withColumns({"base_failed": base_failed(), "_style": style_failed()}).checkpoint())
-    rates = host_rates(rows.withColumn("failed", F.col("base_failed") | F.col("_style")), host).toDF("_host", "host_rate")
-    out = rows.join(rates, F.col(host).eqNullSafe(F.col("_host"))).drop("_host")
+    other = "_" * (1 + max(map(len, rows.columns)))  # longer than any column's name
+    rates = host_rates(rows.withColumn("failed", F.col("base_failed") | F.col("_style")), host).toDF(other, "host_rate")
+    out = rows.join(rates, F.col(host).eqNullSafe(F.col(other))).drop(other)
     kept = ~F.col("base_failed") & (F.col("host_rate") < hopeless) & ~(F.col("_style") & (F.col("host_rate") > tolerated))
     return out.withColumn("kept", kept).drop("_style")

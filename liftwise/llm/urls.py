@@ -10,6 +10,7 @@ filter that rejects a key then tells whether it is listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 HASHES = 6
 BITS_PER_KEY = 12
 LEAST_BITS = 1 << 12
-MOST_BITS = 1 << 30  # 128 MB, broadcast once per level
+MOST_KEYS = 1 << 22  # listed keys in one cascade; with more, the keys are split by hash over several
 KEY = "h1 long, h2 long"
 
 
@@ -67,22 +68,31 @@ def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return tuple(batch[c].to_numpy(zero_copy_only=False).view(np.uint64) for c in ("h1", "h2"))
 
 
+def filter_bits(n: int, others: int) -> int:
+    """The size of a filter of ``n`` keys that at most ``n / 2`` of ``others`` pass, as a power of two."""
+    wrong = min(0.5, n / (2 * max(others, 1)))
+    per_key = -HASHES / math.log1p(-(wrong ** (1 / HASHES)))
+    return max(LEAST_BITS, 1 << math.ceil(math.log2(n * max(per_key, BITS_PER_KEY))))
+
+
 class Cascade:
     """Bloom filters that together separate ``listed`` keys from all ``others``, without an error.
 
     Both are tables of 128-bit key hashes (``h1``, ``h2``). Only filters reach
-    the driver and the tasks. A filter's size follows the number of its keys;
-    beyond ``MOST_BITS`` it stays at that size, and more levels make up for it.
+    the driver and the tasks. A filter is made so large that fewer keys pass it
+    wrongly than it holds. Sizes thus follow the listed keys and shrink from
+    level to level, however many others there are.
     """
 
     def __init__(self, listed: DataFrame, others: DataFrame):
         self.levels = []
         broadcast = listed.sparkSession.sparkContext.broadcast
         keys, rest = listed.checkpoint(), others
-        while n := keys.count():
-            bits = min(MOST_BITS, max(LEAST_BITS, 1 << (n * BITS_PER_KEY - 1).bit_length()))
-            self.levels.append(broadcast(self._filter(keys, len(self.levels), bits)))
+        n, n_rest = keys.count(), others.count()
+        while n:
+            self.levels.append(broadcast(self._filter(keys, len(self.levels), filter_bits(n, n_rest))))
             keys, rest = self._wrong(rest, len(self.levels) - 1), keys
+            n, n_rest = keys.count(), n
 
     def _filter(self, keys: DataFrame, level: int, bits: int) -> np.ndarray:
         """The filter's 64-bit words, joined from those that each task sets."""
@@ -114,13 +124,29 @@ class Cascade:
         return keys.mapInArrow(passing, KEY).checkpoint()
 
 
-def listed(levels: list, h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
-    """Whether keys are listed, by a cascade's levels: they pass an odd number of filters in a row."""
-    passed, depth = np.ones(len(h1), dtype=bool), np.zeros(len(h1), dtype=np.int64)
-    for level, words in enumerate(levels):
-        passed &= _passes(h1, h2, level, words.value)
-        depth += passed
-    return depth % 2 == 1
+def cascades(known: DataFrame, verdict: str, most_keys: int = MOST_KEYS) -> list[list]:
+    """The levels of the cascades that tell which keys of ``known`` (h1, h2, verdict) have ``verdict``.
+
+    Their number is a power of two; the lowest bits of ``h1`` tell a key's cascade.
+    """
+    own = F.col("verdict").eqNullSafe(F.lit(verdict))
+    n = 1 << max(0, math.ceil(math.log2(max(known.where(own).count(), 1) / most_keys)))
+    parts = [known.where(F.col("h1").bitwiseAND(n - 1) == part) for part in range(n)]
+    return [Cascade(p.where(own).select("h1", "h2"), p.where(~own).select("h1", "h2")).levels for p in parts]
+
+
+def listed(parts: list[list], h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
+    """Whether keys are listed, by the levels of ``cascades``: they pass an odd number of filters in a row."""
+    out = np.zeros(len(h1), dtype=bool)
+    for part, levels in enumerate(parts):
+        own = np.flatnonzero(h1 & np.uint64(len(parts) - 1) == np.uint64(part))
+        a, b = h1[own], h2[own]
+        passed, depth = np.ones(len(own), dtype=bool), np.zeros(len(own), dtype=np.int64)
+        for level, words in enumerate(levels):
+            passed &= _passes(a, b, level, words.value)
+            depth += passed
+        out[own] = depth % 2 == 1
+    return out
 
 
 def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
@@ -142,13 +168,10 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
     if not shapes:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise)})
     pages = pages.withColumn("_keys", rule_keys(F.col("host"), F.col("path"), shapes))
-    hashes = lambda key: (F.xxhash64(key), F.xxhash64(key, F.lit(1)))
+    hashes = lambda key: (F.xxhash64(key), F.xxhash64(F.lit(1), key))  # the number changes the second one's seed
     universe = pages.select(F.explode("_keys").alias("rule")).distinct()
     known = universe.join(rules, "rule", "left").select(*hashes(F.col("rule")), "verdict").toDF("h1", "h2", "verdict").checkpoint()
-    blocked = Cascade(known.where("verdict = 'block'").select("h1", "h2"),
-                      known.where("verdict IS NULL OR verdict != 'block'").select("h1", "h2")).levels
-    allowed = Cascade(known.where("verdict = 'allow'").select("h1", "h2"),
-                      known.where("verdict IS NULL OR verdict != 'allow'").select("h1", "h2")).levels
+    blocked, allowed = cascades(known, "block"), cascades(known, "allow")
 
     @F.arrow_udf("int")
     def first_rule(h1: pa.Array, h2: pa.Array) -> pa.Array:

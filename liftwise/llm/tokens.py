@@ -5,36 +5,53 @@ from __future__ import annotations
 import base64
 import os
 import re
+import string
 from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from liftwise.llm.words import text_bytes
+
 # White space besides the six ASCII characters; texts that hold any are encoded in one go.
-_OTHER_SPACE = re.compile("[\x00\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-# White space that is more than one blank or line end between two words.
-_WIDE_SPACE = re.compile(r"[ \n][ \n]|[\t\x0b-\r]")
-# A word with the white space before it. No token of the supported tokenizers crosses its end.
-_PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+_OTHER_SPACE = "[\x00\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_SPACE, _LETTER, _MARK = 1, 2, 4  # kinds of ASCII characters; an apostrophe belongs to what stands beside it
 
 
-class Encoder:
-    """Encodes texts with a tokenizer file, word by word where that gives the same ids.
+def _kinds() -> np.ndarray:
+    out = np.zeros(256, dtype=np.uint8)
+    for code in range(128):
+        c = chr(code)
+        if c in " \t\n\x0b\f\r":
+            out[code] = _SPACE
+        elif c.isalpha():
+            out[code] = _LETTER
+        elif c in string.punctuation and c != "'":
+            out[code] = _MARK
+    return out
+
 
-    For tokenizers that split at white space before merging (byte-level BPE and
-    BPE with word ends), a text's ids are those of its words in a row. Words
-    repeat, so most of them come from a dictionary. It has two generations of
-    at most ``words`` entries each: full ones are dropped, words in use move on.
+_KIND = _kinds()
+
+
+class Encoder:
+    """Encodes texts with a tokenizer file, piece by piece where that gives the same ids.
 
-    A key of the dictionary is a word that follows a blank, a word with the
-    line end before it, or any other piece of text after a null character.
+    For tokenizers that split at white space and around punctuation before
+    merging (byte-level BPE and BPE with word ends), a text's ids are those of
+    its pieces in a row. Pieces repeat: Arrow finds the different ones of a
+    batch, and most of those come from a dictionary. It has two generations of
+    at most ``words`` entries each: full ones are dropped, pieces in use move on.
     """
 
     def __init__(self, path: str, words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([_OTHER_SPACE, *special])
         self.words = words
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -44,50 +61,61 @@ class Encoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _plain(self, words: list[str]) -> list[bytes]:
-        """Ids of words that are letters only, many to a call: the tokenizer numbers the words."""
+        """Ids of words that are a blank and letters, many to a call: the tokenizer numbers the words."""
         out = []
         for at in range(0, len(words), 50):
             part = words[at:at + 50]
-            found = self.tokenizer.encode("".join(" " + w for w in part), add_special_tokens=False)
+            found = self.tokenizer.encode("".join(part), add_special_tokens=False)
             ids, owner = np.array(found.ids, dtype="<u4"), np.array(found.word_ids)
             cuts = np.flatnonzero(np.diff(owner)) + 1
             if len(cuts) + 1 != len(part):  # it splits one of them further
-                out += self._whole([" " + w for w in part])
+                out += self._whole(part)
                 continue
             data, cuts = ids.tobytes(), [0, *(4 * cuts).tolist(), 4 * len(ids)]
             out += [data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         return out
 
-    def _learn(self, pieces: list[list[str]]) -> None:
-        """Make sure that ``young`` holds all keys in ``pieces``."""
-        missing = set(filterfalse(self.young.__contains__, chain.from_iterable(pieces)))
+    def _learn(self, pieces: list[str]) -> None:
+        """Make sure that ``young`` holds all of ``pieces``, which differ."""
+        missing = [p for p in pieces if p not in self.young]
         if len(self.young) + len(missing) > self.words:
-            self.old, self.young, missing = self.young, {}, set(chain.from_iterable(pieces))
-        known = missing & self.old.keys()
-        self.young.update((w, self.old[w]) for w in known)
-        plain = [w for w in missing - known if w.isalpha()]
+            self.old, self.young, missing = self.young, {}, pieces
+        self.young.update((p, self.old[p]) for p in missing if p in self.old)
+        missing = [p for p in missing if p not in self.young]
+        plain = [p for p in missing if p[0] == " " and p[1:].isalpha()]
         self.young.update(zip(plain, self._plain(plain)))
-        other = [w for w in missing - known if not w.isalpha()]
-        texts = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in other]
-        self.young.update(zip(other, self._whole(texts)))
+        other = [p for p in missing if p not in self.young]
+        self.young.update(zip(other, self._whole(other)))
 
     @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if _WIDE_SPACE.search(text):
-            return ["\0" + p for p in _PIECE.findall(text)]
-        pieces = text.replace("\n", " \n").split(" ")
-        pieces[0] = "\0" + pieces[0]
-        return pieces
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and the index of each text's first one (one more at the end).
+
+        A piece starts at white space, and where letters and punctuation meet.
+        """
+        data, offsets = text_bytes(texts)
+        kind = _KIND[data]
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[1:-1] = (kind[1:] | kind[:-1]) == _LETTER | _MARK
+        starts[1:-1] |= (kind[1:] == _SPACE) & (kind[:-1] != _SPACE)
+        starts[offsets] = True
+        starts = np.flatnonzero(starts)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        return pieces, np.searchsorted(starts, offsets)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        whole = {i for i, t in enumerate(texts) if t and _OTHER_SPACE.search(t)}
-        pieces = [self._pieces(t) if t and i not in whole else [] for i, t in enumerate(texts)]
-        self._learn(pieces)
-        ids = self.young.__getitem__
-        out = [b"".join(map(ids, p)) for p in pieces]
-        for i in whole:
-            out[i] = self._whole([texts[i]])[0]
+        uncut = pc.fill_null(pc.match_substring_regex(texts, self.uncut), False)
+        pieces, bounds = self._pieces(pc.if_else(uncut, "", texts))
+        pieces = pieces.dictionary_encode()
+        known = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(known)
+        ids = pa.array(map(self.young.__getitem__, known), pa.large_binary(), size=len(known)).take(pieces.indices)
+        ends, data = (np.frombuffer(b, t) if b else np.zeros(1, t) for b, t in zip(ids.buffers()[1:], (np.int64, np.uint8)))
+        ends = ends[bounds]
+        out = [data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        for i in np.flatnonzero(uncut.to_numpy(zero_copy_only=False)):
+            out[i] = self._whole([texts[i].as_py()])[0]
         return out
 
 

@@ -22,10 +22,16 @@ from pyspark.sql import functions as F
 from liftwise.llm.tokens import encoder
 from liftwise.llm.words import slices
 
+ENCODED_BYTES = 8 << 20  # of text encoded at once: the more, the fewer words are looked up again
 FILE_SCHEMA = ("part long, shard long, n_tokens long, doc_ids array<long>, lengths array<long>, "
                "zeros array<long>, planes array<binary>")
 
 
+def _narrowest(bits: int) -> str:
+    """The NumPy type for ids of so many bits."""
+    return "<u2" if bits <= 16 else "<u4"
+
+
 @dataclass
 class WaveletMatrix:
     """``planes``: packed bits, highest bit first; ``zeros``: how many tokens have a 0 there."""
@@ -36,13 +42,14 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        zeros, planes = [], []
-        for k in reversed(range(int(ids.max(initial=1)).bit_length())):
-            bit = (ids >> np.uint32(k)) & np.uint32(1) != 0
+        zeros, planes, size = [], [], int(ids.max(initial=1)).bit_length()
+        ids = ids.astype(_narrowest(size))
+        for k in reversed(range(size)):
+            bit = (ids & ids.dtype.type(1 << k)) != 0
             planes.append(np.packbits(bit, bitorder="little").tobytes())
-            ones = ids[bit]
+            ones = np.compress(bit, ids)  # several times as fast as ids[bit]
             zeros.append(len(ids) - len(ones))
-            ids = np.concatenate((ids[~bit], ones))
+            ids = np.concatenate((np.compress(~bit, ids), ones))
         return cls(len(ids), zeros, planes)
 
     def _bits(self, level: int) -> np.ndarray:
@@ -51,13 +58,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All tokens in order, rebuilt from the last plane to the first."""
-        ids = np.zeros(self.size, dtype="<u4")
+        ids = np.zeros(self.size, dtype=_narrowest(len(self.planes)))
         for k, level in enumerate(reversed(range(len(self.planes)))):
             bit, above = self._bits(level), np.empty_like(ids)
-            above[~bit] = ids[:self.zeros[level]]
-            above[bit] = ids[self.zeros[level]:] | np.uint32(1 << k)
+            above[np.flatnonzero(~bit)] = ids[:self.zeros[level]]
+            above[np.flatnonzero(bit)] = ids[self.zeros[level]:] | ids.dtype.type(1 << k)
             ids = above
-        return ids
+        return ids.astype("<u4")
 
     @cached_property
     def _ones(self) -> list[np.ndarray]:
@@ -141,8 +148,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_
             kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 3 + [pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), kinds)], names=list(row))
 
-        for batch in slices(batches):
-            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+        for batch in slices(batches, limit=ENCODED_BYTES):
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 doc_ids.append(doc_id)
                 ids.append(text_ids + end)
                 held += len(text_ids) // 4 + 1

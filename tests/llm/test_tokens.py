@@ -1,6 +1,7 @@
 """Word-by-word encoding equals the tokenizer's own encoding of whole texts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ ENCODERS = {f: (Encoder(tokenizer_path(f), words=50), Tokenizer.from_file(tokeni
 
 # Made up to hit the rules at the seams: white space of all kinds, contractions, special tokens, accents.
 PARTS = st.sampled_from(["a", "The", "it's", "'s", "don't", "İx", "é", "é", "́", "42", "x1", "--", "<|endoftext|>",
-                         " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "　", "\x1c", "\x85", "\0", "ß.", ",", "日本", "🙂"])
+                         " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "　", "\x1c", "\x85", "\0", "ß.", ",", ".", "(", "=\u0338", "'", "_", "日本", "🙂"])
 
 
 @pytest.mark.parametrize("file", FILES)
@@ -22,11 +23,11 @@ PARTS = st.sampled_from(["a", "The", "it's", "'s", "don't", "İx", "é", "é",
 def test_same_ids_as_whole_texts(file, texts):
     words, whole = ENCODERS[file]
     want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
-    assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(texts)] == want
+    assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(pa.array(texts, pa.string()))] == want
 
 
 def test_null_and_empty_have_no_ids():
-    assert ENCODERS[FILES[0]][0].encode([None, "", "a"])[:2] == [b"", b""]
+    assert ENCODERS[FILES[0]][0].encode(pa.array([None, "", "a"]))[:2] == [b"", b""]
 
 
 BYTES = ByteEncoder(tokenizer_path("byte_bpe_50k.tiktoken"))

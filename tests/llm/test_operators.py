@@ -190,6 +190,21 @@ def test_repeated_passages_go_whole_and_with_changed_words(documents):
     assert found == shared
 
 
+def test_similar_passages_are_one_class(documents):
+    texts = []
+    for i in range(30):
+        for changed in (None, 25, 30, 35, None):
+            words = prose(6000 + i, 60).split()
+            if changed:
+                words[changed] = "changed"
+            texts.append(f"{prose(7000 + len(texts), 30)} {' '.join(words)} {prose(8000 + len(texts), 30)}")
+    classes = {}
+    for r in passages.repeated_passages(documents(texts)).collect():
+        classes.setdefault(r.doc_id // 5, []).append(r.class_id)
+    assert all(len(ids) == 4 and len(set(ids)) == 1 for ids in classes.values())
+    assert len({ids[0] for ids in classes.values()}) == len(classes) == 30
+
+
 @pytest.mark.parametrize("n", [3, 10, 30])
 def test_a_line_repeated_in_one_document_goes(documents, n):
     docs = documents([f"{prose(1, 40)}\n" + f"{prose(2, n)}\n" * 40 + prose(3, 40)])

@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from liftwise.operators import compaction, safety
 from liftwise.sources import drops as drop_log
 from liftwise.sources import raw, stage
@@ -143,3 +145,12 @@ def test_stage_files_grouped_by_header(spark, tmp_path):
         read_stage_files(spark, str(folder), required=("Timestamp", "Load", "Speed"))
     with pytest.raises(ValueError):
         read_stage_files(spark, str(folder), pattern="*_none.csv")
+
+
+def test_plainly_valid_lines_break_no_rule(spark):
+    # Made-up sensor lines: whether one pattern is enough, and whether the line is a valid reading.
+    lines = {"F;1;;0; 1.7E+12 ;.5;-1.;+2e3": (True, True), "F;1;1;1;" + "9" * 120 + ";0;0;1": (False, True), "F;1;1;1;1e999;0;0;1": (False, False),
+             "F;1;1;1;1;0;0;1\n": (False, True), "F;1;1;1;1;0;0": (False, False), "F;x;1;1;1;0;0;1": (False, False), "F;1;1;1;;0;0;1": (False, False)}
+    text = F.col("line")
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", text.rlike(raw.PLAIN_LINE), raw.reject_reason(text).isNull())
+    assert {r[0]: (r[1], r[2]) for r in rows.collect()} == lines

@@ -12,6 +12,9 @@ rows that arrived long before. So instead of per-row state, each micro-batch:
    as everywhere else;
 3. appends those results to a *log* partitioned by batch id.
 
+While a backlog is read, only the first step is done per batch. The other two
+follow once, for all machines that it touched (``run_until_caught_up``).
+
 Readers take, per machine, the rows of the newest batch that touched it.
 Machines not in a batch keep their earlier result untouched. The streaming
 query's checkpoint makes every input file count once, across restarts.
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from liftwise.operators.series import shared_bounds
+
 HISTORY_BUCKETS = 64
 
 READINGS_SCHEMA = T.StructType([
@@ -58,24 +63,41 @@ class MaintainedTable:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+    def store(self, batch: DataFrame, epoch_id: int) -> None:
+        """Add a batch to the history; a batch that is run again replaces its own rows."""
         staged = batch.withColumns({"_bucket": bucket_of(self.key, self.buckets),
                                     "_epoch": F.lit(int(epoch_id)).cast("bigint")})
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket", "_epoch").parquet(self.history_path))
-        touched_buckets = [r["_bucket"] for r in staged.select("_bucket").distinct().collect()]
-        if not touched_buckets:
+
+    def update(self, spark: SparkSession, since: int | None = None) -> None:
+        """Recompute the keys with rows in batch ``since`` or later; by default, in those after the last update."""
+        history = spark.read.parquet(self.history_path)
+        if since is None:
+            since = self._last_update(spark) + 1
+        arrived = history.where(F.col("_epoch") >= F.lit(int(since)))
+        found = arrived.groupBy("_bucket").agg(F.max("_epoch").alias("newest")).collect()
+        if not found:
             return
-        touched = staged.select(self.key).distinct()
-        history = (spark.read.parquet(self.history_path)
-                   .where(F.col("_bucket").isin(touched_buckets))
-                   .where(F.col("_epoch") <= F.lit(int(epoch_id)))
-                   .join(touched, self.key, "left_semi")
-                   .drop("_bucket", "_epoch"))
-        result = self.compute(history).withColumn("_epoch", F.lit(int(epoch_id)).cast("bigint"))
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_epoch").parquet(self.log_path))
+        touched = history.where(F.col("_bucket").isin([r["_bucket"] for r in found]))
+        if since > 0:
+            touched = touched.join(arrived.select(self.key).distinct(), self.key, "left_semi")
+        touched = touched.drop("_bucket", "_epoch")
+        with shared_bounds(lambda: touched, (self.key,)):
+            result = self.compute(touched)
+        (result.withColumn("_epoch", F.lit(max(r["newest"] for r in found)).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(self.log_path))
+
+    def _last_update(self, spark: SparkSession) -> int:
+        """The newest batch in the log, or -1."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.log_path)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return max((int(n[len("_epoch="):]) for n in names if n.startswith("_epoch=")), default=-1)
+
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        self.store(batch, epoch_id)
+        self.update(batch.sparkSession, epoch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The maintained table: per key, the rows of the newest batch that touched it."""
@@ -83,8 +105,10 @@ class MaintainedTable:
         newest = log.groupBy(self.key).agg(F.max("_epoch").alias("_epoch"))
         return log.join(newest, [self.key, "_epoch"], "left_semi").drop("_epoch")
 
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process_batch).option(
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
+              each: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+        """Run ``each`` (``process_batch`` by default) on every batch."""
+        writer = stream.writeStream.foreachBatch(each or self.process_batch).option(
             "checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
@@ -97,9 +121,10 @@ def readings_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def run_until_caught_up(table: MaintainedTable, stream: DataFrame, checkpoint: str) -> DataFrame:
-    """Process everything that has arrived, then return the maintained table."""
-    q = table.start(stream, checkpoint, available_now=True)
+    """Store everything that has arrived, update the keys it touches, and return the maintained table."""
+    q = table.start(stream, checkpoint, available_now=True, each=table.store)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    table.update(stream.sparkSession)
     return table.current(stream.sparkSession)

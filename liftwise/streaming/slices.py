@@ -54,6 +54,12 @@ class CompactionCounts(MaintainedTable):
         (summaries.withColumn("_epoch", epoch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_epoch").parquet(self.log_path))
 
+    def store(self, batch: DataFrame, epoch_id: int) -> None:
+        self.process_batch(batch, epoch_id)
+
+    def update(self, spark: SparkSession, since: int | None = None) -> None:
+        """Nothing is left to do: every batch sums up its own slices."""
+
     def current(self, spark: SparkSession) -> DataFrame:
         """Counts per machine from the newest summary of each slice."""
         log = spark.read.parquet(self.log_path)

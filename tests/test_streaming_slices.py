@@ -5,7 +5,7 @@ import random
 import pytest
 
 from liftwise.operators.compaction import compaction_stats
-from liftwise.streaming.maintained import READINGS_SCHEMA
+from liftwise.streaming.maintained import READINGS_SCHEMA, MaintainedTable, readings_stream, run_until_caught_up
 from liftwise.streaming.reports import compaction_stats_table
 from liftwise.streaming.slices import CompactionCounts
 
@@ -36,3 +36,18 @@ def test_a_batch_opens_only_its_own_days(spark, tmp_path):
         file.write_bytes(b"broken")
     table.process_batch(readings(spark, [("a", 3, 0.0, DAY)]), 1)
     assert [tuple(r)[2:5] for r in table.current(spark).collect()] == [(3, 2, 1)]
+
+
+def test_a_backlog_is_reported_once(spark, tmp_path):
+    computed = []
+
+    def count(rows):
+        computed.append(sorted(r.machine for r in rows.select("machine").distinct().collect()))
+        return rows.groupBy("machine").count()
+
+    table, landing = MaintainedTable(str(tmp_path / "state"), count), str(tmp_path / "landing")
+    for part in (["a", "b"], ["a"], ["b"]), (["a"],):  # a late reading leaves the other machine alone
+        for machines in part:
+            readings(spark, [(m, 1, 1.0, 5) for m in machines]).coalesce(1).write.mode("append").parquet(landing)
+        got = run_until_caught_up(table, readings_stream(spark, landing), str(tmp_path / "checkpoint"))
+    assert computed == [["a", "b"], ["a"]] and sorted(map(tuple, got.collect())) == [("a", 3), ("b", 2)]

@@ -49,8 +49,9 @@ class MaintainedTable:
     """A per-key result table recomputed for the keys each micro-batch touches."""
 
     def __init__(self, root: str, compute: Callable[[DataFrame], DataFrame], key: str = "machine",
-                 buckets: int = HISTORY_BUCKETS):
+                 buckets: int = HISTORY_BUCKETS, columns: list[str] | None = None):
         self.root = root.rstrip("/")
+        self.columns = columns or READINGS_SCHEMA.names  # those that the report reads
         self.compute = compute
         self.key = key
         self.buckets = buckets
@@ -65,7 +66,7 @@ class MaintainedTable:
 
     def store(self, batch: DataFrame, epoch_id: int) -> None:
         """Add a batch to the history; a batch that is run again replaces its own rows."""
-        staged = batch.withColumns({"_bucket": bucket_of(self.key, self.buckets),
+        staged = batch.select(*self.columns).withColumns({"_bucket": bucket_of(self.key, self.buckets),
                                     "_epoch": F.lit(int(epoch_id)).cast("bigint")})
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket", "_epoch").parquet(self.history_path))

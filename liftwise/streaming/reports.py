@@ -35,7 +35,7 @@ def load_anomalies_table(root: str) -> MaintainedTable:
 
 def safety_alerts_table(root: str) -> MaintainedTable:
     """Safety metrics and alerts per machine, kept current."""
-    return MaintainedTable(root, _safety_alerts)
+    return MaintainedTable(root, _safety_alerts, columns=["machine", "seq", "ts_ms", "height", "speed"])
 
 
 def compaction_stats_table(root: str) -> MaintainedTable:

@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftwise.operators.compaction import compaction_stats
+from liftwise.operators.safety import safety_alerts, safety_summary
 from liftwise.streaming.maintained import READINGS_SCHEMA, MaintainedTable, readings_stream, run_until_caught_up
-from liftwise.streaming.reports import compaction_stats_table
+from liftwise.streaming.reports import compaction_stats_table, safety_alerts_table
 from liftwise.streaming.slices import CompactionCounts
 
 DAY = 86_400_000
@@ -51,3 +53,11 @@ def test_a_backlog_is_reported_once(spark, tmp_path):
             readings(spark, [(m, 1, 1.0, 5) for m in machines]).coalesce(1).write.mode("append").parquet(landing)
         got = run_until_caught_up(table, readings_stream(spark, landing), str(tmp_path / "checkpoint"))
     assert computed == [["a", "b"], ["a"]] and sorted(map(tuple, got.collect())) == [("a", 3), ("b", 2)]
+
+
+def test_safety_history_holds_only_what_the_report_reads(spark, tmp_path):
+    rows = readings(spark, [("a", i, 1.0, 1000 * i) for i in range(9)]).withColumns({"height": F.lit(4.0), "speed": F.lit(9.0)})
+    table = safety_alerts_table(str(tmp_path))
+    table.process_batch(rows, 0)
+    assert not {"load", "latitude", "longitude", "fffid"} & set(spark.read.parquet(table.history_path).columns)
+    assert table.current(spark).select("machine", "alerts").collect() == safety_alerts(safety_summary(rows)).select("machine", "alerts").collect()

@@ -111,9 +111,13 @@ class IncrementalRefresh:
         return writer.start()
 
 
-def raw_line_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Raw lines arriving as Parquet files in ``landing``, oldest first, one file per micro-batch."""
-    return (spark.readStream.schema(RAW_LINE_SCHEMA).option("maxFilesPerTrigger", 1)
+def raw_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw lines arriving as Parquet files in ``landing``, oldest first, a few files per micro-batch.
+
+    A copy is labelled anew in every batch that brings a part of it, so a long
+    backlog takes least work in a few large batches.
+    """
+    return (spark.readStream.schema(RAW_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))
 
 

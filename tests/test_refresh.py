@@ -2,7 +2,7 @@
 
 import datetime
 
-from liftwise.streaming.refresh import RAW_LINE_SCHEMA, IncrementalRefresh
+from liftwise.streaming.refresh import RAW_LINE_SCHEMA, IncrementalRefresh, raw_line_stream
 
 # Made-up raw lines: height 1 makes a forklift, height 0 a truck.
 LIFTED, FLAT, OFF = "F;1;1;1;{};0;0;1", "F;0;1;1;{};0;0;1", "F;1;1;0;{};0;0;1"
@@ -55,3 +55,12 @@ def test_a_batch_reads_only_the_drops_it_touches(spark, tmp_path):
         file.write_bytes(b"broken")
     arrive(spark, job, 1, "d1", "b.csv", [FLAT])
     assert stage(spark, job) == [("a", "d0", "forklift", 1), ("b", "d1", "truck", 1)]
+
+
+def test_a_backlog_comes_in_few_batches(spark, tmp_path):
+    job, landing = refresh(spark, tmp_path / "state"), str(tmp_path / "landing")
+    for i in range(6):
+        spark.createDataFrame([(f"d{i // 2}", "a.csv", i % 2 + 1, LIFTED.format(i))], RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    job.start(raw_line_stream(spark, landing, 3), str(tmp_path / "checkpoint")).awaitTermination()
+    assert stage(spark, job) == [("a", "d2", "forklift", 1), ("a", "d2", "forklift", 2)]
+    assert len(list(tmp_path.glob("state/copies/_epoch=*"))) == 2

@@ -30,3 +30,9 @@ def test_scan_reads_only_needed_columns(spark, root):
     assert schemas
     for s in schemas:
         assert "latitude" not in s and "fffid" not in s
+
+
+def test_carrying_labels_need_no_shuffle_of_their_own(spark, root):
+    plan = plan_of(queries.add_carrying(spark, f"{root}/sf0.01"))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("run_id" in line for line in shuffles)

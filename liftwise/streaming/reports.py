@@ -30,7 +30,7 @@ def _carrying(history: DataFrame) -> DataFrame:
 
 def load_anomalies_table(root: str) -> MaintainedTable:
     """Load-sensor metrics and anomaly reasons per machine, kept current."""
-    return MaintainedTable(root, _load_anomalies)
+    return MaintainedTable(root, _load_anomalies, columns=["machine", "seq", "ts_ms", "load", "speed"])
 
 
 def safety_alerts_table(root: str) -> MaintainedTable:
@@ -45,4 +45,4 @@ def compaction_stats_table(root: str) -> MaintainedTable:
 
 def carrying_table(root: str) -> MaintainedTable:
     """The carrying flag of every reading; a late reading relabels its machine's rows."""
-    return MaintainedTable(root, _carrying)
+    return MaintainedTable(root, _carrying, columns=["machine", "seq", "ts_ms", "height", "load", "on_duty", "speed"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftwise.operators.compaction import compaction_stats
 from liftwise.operators.safety import safety_alerts, safety_summary
 from liftwise.streaming.maintained import READINGS_SCHEMA, MaintainedTable, readings_stream, run_until_caught_up
-from liftwise.streaming.reports import compaction_stats_table, safety_alerts_table
+from liftwise.streaming.reports import carrying_table, compaction_stats_table, load_anomalies_table, safety_alerts_table
 from liftwise.streaming.slices import CompactionCounts
 
 DAY = 86_400_000
@@ -61,3 +61,13 @@ def test_safety_history_holds_only_what_the_report_reads(spark, tmp_path):
     table.process_batch(rows, 0)
     assert not {"load", "latitude", "longitude", "fffid"} & set(spark.read.parquet(table.history_path).columns)
     assert table.current(spark).select("machine", "alerts").collect() == safety_alerts(safety_summary(rows)).select("machine", "alerts").collect()
+
+
+@pytest.mark.parametrize("make, unread", [(load_anomalies_table, {"height", "on_duty"}), (carrying_table, set())])
+def test_history_leaves_out_what_the_report_does_not_read(spark, tmp_path, make, unread):
+    rows = readings(spark, [("a", i, 1.0, 1000 * i) for i in range(99)]).withColumns(
+        {"load": (F.col("seq") > 9).cast("double"), "speed": F.lit(1.0)})
+    table = make(str(tmp_path))
+    table.process_batch(rows, 0)
+    assert not {"latitude", "longitude", "fffid", *unread} & set(spark.read.parquet(table.history_path).columns)
+    assert sorted(table.current(spark).collect()) == sorted(table.compute(rows).collect())

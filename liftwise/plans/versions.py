@@ -13,23 +13,31 @@ from liftwise.sources.raw import TELEMETRY_COLUMNS, lines_to_telemetry
 COMPARED = ["ts_ms", "height", "load", "on_duty", "speed"]
 
 
-def stage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per machine of either labelled stage: how many rows were added and removed, and its class then and now.
+def value_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How often each machine's equal readings occur in the stage ``before`` (``p``) and ``after`` (``q``), with its class in each.
 
-    Rows are compared as multisets: what occurs p times before and q times
-    after adds or removes the difference, so ``rows_after = rows_before + rows_added - rows_removed``.
-    Equal readings are counted before they are shuffled, and a large machine's are spread by their values.
+    A large machine's readings are dealt by their values, so that no task counts all of them.
     """
 
     def side(df: DataFrame, is_after: bool) -> DataFrame:
-        return df.select("machine", "vehicle_type", *COMPARED, F.lit(is_after).alias("_after"))
+        return df.select("machine", "vehicle_type", *COMPARED, F.xxhash64(*COMPARED).alias("_values"), F.lit(is_after).alias("_after"))
 
-    counts = side(before, False).unionByName(side(after, True)).groupBy("machine", *COMPARED).agg(
+    # The stages come dealt by machine, which Spark would keep for the counts if it wasn't told otherwise.
+    rows = side(before, False).unionByName(side(after, True)).repartition("machine", "_values")
+    return rows.groupBy("machine", "_values", *COMPARED).agg(
         F.count_if(~F.col("_after")).alias("p"), F.count_if("_after").alias("q"),
         F.max(F.when(~F.col("_after"), F.col("vehicle_type"))).alias("type_before"),
         F.max(F.when(F.col("_after"), F.col("vehicle_type"))).alias("type_after"))
+
+
+def stage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per machine of either labelled stage: how many rows were added and removed, and its class then and now.
+
+    Rows are compared as multisets: what occurs p times before and q times
+    after adds or removes the difference, so ``rows_after = rows_before + rows_added - rows_removed``.
+    """
     more = F.col("q") - F.col("p")
-    found = counts.groupBy("machine").agg(
+    found = value_counts(before, after).groupBy("machine").agg(
         F.sum("p").alias("rows_before"), F.sum("q").alias("rows_after"),
         F.sum(F.greatest(more, F.lit(0))).alias("rows_added"), F.sum(F.greatest(-more, F.lit(0))).alias("rows_removed"),
         F.max("type_before").alias("vehicle_type_before"), F.max("type_after").alias("vehicle_type_after"))

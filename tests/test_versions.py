@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from liftwise.plans.versions import compare_versions
+from liftwise.plans.versions import compare_versions, value_counts
 
 FIRST = ["F;1;1;1;10;0;0;1", "F;1;1;1;10;0;0;1", "F;0;;1;20;0;0;1", "F;0;0;0;30;0;0;0", "F;0;0;0;40;0;0;0"]
 
@@ -44,3 +44,14 @@ def test_rows_add_up(spark, root):
     from liftwise import queries
     found = queries.compare_versions(spark, f"{root}/sf0.01")
     assert found.where(F.expr("rows_after != rows_before + rows_added - rows_removed")).isEmpty() and found.count()
+
+
+def test_no_task_counts_a_whole_machine(spark):
+    stage = spark.range(1000).select(F.lit("a").alias("machine"), F.lit("forklift").alias("vehicle_type"), F.col("id").alias("ts_ms"),
+                                     *(F.lit(1.0).alias(c) for c in ("height", "load", "on_duty", "speed"))).repartition("machine")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shares = value_counts(stage, stage).groupBy(F.spark_partition_id()).agg(F.sum("p"), F.sum("q")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(shares) > 1 and sum(r[1] for r in shares) == sum(r[2] for r in shares) == 1000

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from liftwise.operators.series import change_flag, chunk_bounds, scan_series, timed_series, with_chunks
+from liftwise.operators import carrying
+from liftwise.operators.series import CHUNK_ROWS_CONF, change_flag, chunk_bounds, scan_series, timed_series, with_chunks
 
 LIMIT = 100
 
@@ -44,3 +45,22 @@ def test_no_slice_is_much_larger_than_its_limit(spark, kind):
 def test_repeated_rows_end_the_cutting(spark):
     df = spark.createDataFrame([("big", 1, 5)] * 500, "machine string, seq long, ts_ms long")
     assert len(chunk_bounds(df, ["machine"], "ts_ms", LIMIT).levels) == 1
+
+
+def test_one_large_machine_leaves_the_others_whole(spark, monkeypatch):
+    """Only the machine that is cut goes through the table of runs, and the flags are those of machines in one piece."""
+    rows = [(m, i, None if i % 50 == 0 else 20_000 * i, float(i % 9 < 5), 1.0, 1.0) for m, n in (("big", 900), ("small", 80)) for i in range(n)]
+    df = spark.createDataFrame(rows, "machine string, seq long, ts_ms long, load double, on_duty double, height double")
+    want, seen, table = sorted(carrying.add_carrying(df).collect(), key=str), [], carrying.run_table
+
+    def watched(rows, key="machine"):
+        seen.extend(r.machine for r in rows.select("machine").distinct().collect())
+        return table(rows, key)
+
+    monkeypatch.setattr(carrying, "run_table", watched)
+    spark.conf.set(CHUNK_ROWS_CONF, str(LIMIT))
+    try:
+        got = sorted(carrying.add_carrying(df).collect(), key=str)
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
+    assert seen == ["big"] and got == want and any(r.carrying for r in got)
